@@ -171,13 +171,14 @@ def finite_or_zero(c: F.Column) -> F.Column:
 def base_table(listings: DataFrame, stat_feats: dict[str, list[str]],
                unique_bases: DataFrame, caps: DataFrame | None = None,
                extra_features: list[str] | None = None,
-               hooks: list | None = None) -> DataFrame:
+               hooks: list | None = None, keep: list[str] | None = None) -> DataFrame:
     """One numeric feature row per ingested listing: ``id``, metadata, the
     base features (plus ``extra_features``), ``price`` and ``log_price``.
 
     ``caps`` are stored open-slot caps; when omitted they are fitted on
     ``listings``.  ``hooks`` are ``DataFrame -> DataFrame`` steps applied
-    after parsing and before damage per second is derived.
+    after parsing and before damage per second is derived.  ``keep`` lists
+    listing columns carried through unchanged.
     """
     raw = raw_features_with_hooks(listings, stat_feats, hooks)
     if caps is None:
@@ -187,7 +188,7 @@ def base_table(listings: DataFrame, stat_feats: dict[str, list[str]],
     feats = BASE_FEATURES + list(extra_features or [])
     return f.select("id", *METADATA,
                     *[finite_or_zero(F.col("ilvl_f" if n == "ilvl" else n)).alias(n) for n in feats],
-                    *TARGETS)
+                    *TARGETS, *(keep or []))
 
 
 def raw_features_with_hooks(listings: DataFrame, stat_feats: dict[str, list[str]],

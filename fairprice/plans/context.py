@@ -10,9 +10,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fairprice.operators import features as FE
 from fairprice.operators import fx, listings as L
+from fairprice.operators import scoring as S
 from fairprice.sources.tables import Tables
 
 
@@ -79,6 +81,36 @@ class Context:
         return FE.base_table(self.listings, self.stat_feats, self.tables.unique_bases,
                              caps=self.slot_caps)
 
+    @cached_property
+    def scoring_input(self) -> DataFrame:
+        """Base features plus the columns scoring needs (market, names,
+        asking price), routed to a model."""
+        f = FE.base_table(self.listings, self.stat_feats, self.tables.unique_bases,
+                          caps=self.slot_caps,
+                          keep=["realm", "league", "name", "type_line", "amount_in_base"])
+        route = S.route(F.col("name"), F.col("type_line"), F.col("rarity"), self.model_keys)
+        return f.withColumn("model_key", route)
+
+    # models -----------------------------------------------------------------
+    @cached_property
+    def model_keys(self) -> list[str]:
+        return S.model_keys(self.tables.model_registry)
+
+    @cached_property
+    def models(self) -> DataFrame:
+        return S.model_table(self.tables.model_registry, FE.BASE_FEATURES, self.cmap,
+                             self.tables.currency_aliases)
+
+    @cached_property
+    def scored(self) -> DataFrame:
+        """Scoring input with ``pred_log`` and ``fair_price``."""
+        return S.predict(self.scoring_input, self.models, FE.BASE_FEATURES, self.base_rates,
+                         self.base)
+
+    @cached_property
+    def residuals(self) -> DataFrame:
+        return S.residuals(self.scored)
+
     @cached_property
     def segments(self) -> DataFrame:
         return FE.segments(FE.with_unique_name(self.docs, self.tables.unique_bases))

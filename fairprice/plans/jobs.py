@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairprice.operators import collection as C
+from fairprice.operators import diagnostics as D
+from fairprice.operators import scoring as S
 from fairprice.operators import features as FE
 from fairprice.operators import fx, listings as L
 from fairprice.plans.context import Context
@@ -200,3 +202,101 @@ def open_slot_estimate(spark: SparkSession, root: str) -> DataFrame:
 
 def base_feature_table(spark: SparkSession, root: str) -> DataFrame:
     return Context(spark, root).base_table
+
+
+# --------------------------------------------------------------------------
+# Scoring and detection
+# --------------------------------------------------------------------------
+
+def holdout_folds(spark: SparkSession, root: str, seed: int = S.DEFAULT_SEED) -> DataFrame:
+    rows = Context(spark, root).listings.where(F.col("amount_in_base").isNotNull()).select("id")
+    return S.assign_folds(rows, seed).select("id", "split", "fold")
+
+
+def model_routing(spark: SparkSession, root: str) -> DataFrame:
+    ctx = Context(spark, root)
+    item = F.col("item")
+    return ctx.docs.select("id", S.route(item["name"], item["typeLine"], item["rarity"],
+                                         ctx.model_keys).alias("model_key"))
+
+
+def fair_price_scoring(spark: SparkSession, root: str) -> DataFrame:
+    return Context(spark, root).scored.select("id", "model_key", "pred_log", "fair_price")
+
+
+def _detection(ctx: Context, threshold: float) -> DataFrame:
+    return S.detect(ctx.scored.withColumnRenamed("amount_in_base", "current_price"), threshold)
+
+
+def undervalued_detection(spark: SparkSession, root: str,
+                          threshold: float = S.DEFAULT_THRESHOLD) -> DataFrame:
+    """Score every listing with stored caps and registered models; write the
+    audit table (every listing) and the undervalued table."""
+    ctx = Context(spark, root)
+    out = run_dir(spark, "detection")
+    write_table(ctx.slot_caps, f"{out}/slot_caps")
+    ctx.slot_caps = spark.read.parquet(f"{out}/slot_caps")
+    detected = _detection(ctx, threshold)
+    write_table(detected, f"{out}/audit")
+    audit = spark.read.parquet(f"{out}/audit")
+    write_table(audit.where(F.col("undervalued")), f"{out}/undervalued")
+    return audit
+
+
+def opportunity_ranking(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
+    return S.rank_opportunities(_detection(Context(spark, root), S.DEFAULT_THRESHOLD), limit)
+
+
+def metrics_by_split(spark: SparkSession, root: str, seed: int = S.DEFAULT_SEED) -> DataFrame:
+    ctx = Context(spark, root)
+    rows = S.assign_folds(ctx.scored.where(F.col("pred_log").isNotNull() & (F.col("price") > 0)), seed)
+    rows = rows.select("model_key", "split", F.col("log_price").alias("actual"),
+                       F.col("pred_log").alias("predicted"))
+    both = rows.unionByName(rows.withColumn("split", F.lit("all")))
+    return S.regression_metrics(both, ["model_key", "split"])
+
+
+def coefficient_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return S.coefficient_ranking(Context(spark, root).tables.model_registry)
+
+
+def price_attribution(spark: SparkSession, root: str) -> DataFrame:
+    ctx = Context(spark, root)
+    return S.attribution(ctx.scored, ctx.tables.model_registry, FE.BASE_FEATURES)
+
+
+def residual_table(spark: SparkSession, root: str) -> DataFrame:
+    return Context(spark, root).residuals
+
+
+def residual_bias_by_group(spark: SparkSession, root: str) -> DataFrame:
+    return D.bias_by_group(Context(spark, root).residuals)
+
+
+def residual_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return D.histogram(Context(spark, root).residuals)
+
+
+def residual_box_stats(spark: SparkSession, root: str) -> DataFrame:
+    return D.box_stats(Context(spark, root).residuals)
+
+
+def residual_qq(spark: SparkSession, root: str, seed: int = S.DEFAULT_SEED) -> DataFrame:
+    res = S.assign_folds(Context(spark, root).residuals, seed)
+    return D.qq_table(res.where(F.col("split") == "train"))
+
+
+def error_by_price_band(spark: SparkSession, root: str) -> DataFrame:
+    return D.error_by_price_band(Context(spark, root).residuals)
+
+
+def error_by_rarity_dps(spark: SparkSession, root: str) -> DataFrame:
+    return D.error_by_rarity_dps(Context(spark, root).residuals)
+
+
+def bias_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return D.bias_alerts(Context(spark, root).residuals)
+
+
+def worst_predictions(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return D.worst_predictions(Context(spark, root).residuals, n)
