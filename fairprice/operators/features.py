@@ -181,6 +181,13 @@ def base_table(listings: DataFrame, stat_feats: dict[str, list[str]],
     listing columns carried through unchanged.
     """
     raw = raw_features_with_hooks(listings, stat_feats, hooks)
+    return feature_rows(raw, unique_bases, caps, extra_features, keep)
+
+
+def feature_rows(raw: DataFrame, unique_bases: DataFrame, caps: DataFrame | None = None,
+                 extra_features: list[str] | None = None,
+                 keep: list[str] | None = None) -> DataFrame:
+    """The base-table projection of already parsed raw features."""
     if caps is None:
         caps = fit_slot_caps(raw)
     f = apply_slot_caps(raw, caps)

@@ -72,17 +72,28 @@ def currency_codes(cmap: DataFrame) -> list[str]:
     return sorted(r["code"] for r in rows)
 
 
-def _lookup_tables(cmap: DataFrame, aliases: DataFrame):
-    """Four small lookup tables, one per resolution rule, each unique on its
-    key (ties resolved to the smallest code)."""
-    by_name = (cmap.groupBy(F.col("display_name").alias("_k"))
-               .agg(F.min("code").alias("_name")))
-    by_code = cmap.select(F.col("code").alias("_k"), F.col("code").alias("_code"))
-    by_alias = (aliases.groupBy(F.col("alias").alias("_k"))
-                .agg(F.min("code").alias("_alias")))
-    by_lower = (cmap.groupBy(F.lower("display_name").alias("_k"))
-                .agg(F.min("code").alias("_nocase")))
-    return by_name, by_code, by_alias, by_lower
+def _lookup_tables(cmap: DataFrame, aliases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two small lookup tables, each unique on its key ``_k``.
+
+    ``exact`` matches the token as it is: display name (priority 1), then
+    code (2).  ``folded`` matches the lower-cased token: alias (3), then
+    display name ignoring case (4).  Ties go to the smallest code.
+    """
+    exact = (cmap.select(F.col("display_name").alias("_k"), F.col("code").alias("_c"), F.lit(1).alias("_p"))
+             .unionByName(cmap.select(F.col("code").alias("_k"), F.col("code").alias("_c"), F.lit(2).alias("_p"))))
+    folded = (aliases.select(F.col("alias").alias("_k"), F.col("code").alias("_c"), F.lit(3).alias("_p"))
+              .unionByName(cmap.select(F.lower("display_name").alias("_k"), F.col("code").alias("_c"),
+                                       F.lit(4).alias("_p"))))
+
+    def best(t: DataFrame, suffix: str) -> DataFrame:
+        return (t.where(F.col("_k").isNotNull())
+                .groupBy("_k").agg(F.min(F.struct("_p", "_c")).alias("_m"))
+                .select(F.col("_k").alias(f"_k{suffix}"), F.col("_m._p").alias(f"_p{suffix}"),
+                        F.col("_m._c").alias(f"_c{suffix}")))
+    return best(exact, "1"), best(folded, "2")
+
+
+RULES = {1: "name", 2: "code", 3: "alias", 4: "name_nocase"}
 
 
 def canonicalize(df: DataFrame, token_col: str, cmap: DataFrame,
@@ -92,21 +103,17 @@ def canonicalize(df: DataFrame, token_col: str, cmap: DataFrame,
     First hit wins: exact display name, exact code, lower-cased alias, display
     name ignoring case.  No trimming.  Unknown tokens get a null code.
     """
-    by_name, by_code, by_alias, by_lower = _lookup_tables(cmap, aliases)
+    exact, folded = _lookup_tables(cmap, aliases)
     tok = F.col(token_col)
-    out = (df
-           .join(small(by_name), tok == F.col("_k"), "left").drop("_k")
-           .join(small(by_code), tok == F.col("_k"), "left").drop("_k")
-           .join(small(by_alias), F.lower(tok) == F.col("_k"), "left").drop("_k")
-           .join(small(by_lower), F.lower(tok) == F.col("_k"), "left").drop("_k"))
-    rule = (F.when(F.col("_name").isNotNull(), "name")
-            .when(F.col("_code").isNotNull(), "code")
-            .when(F.col("_alias").isNotNull(), "alias")
-            .when(F.col("_nocase").isNotNull(), "name_nocase")
-            .otherwise("unknown"))
-    return (out.withColumn("code", F.coalesce("_name", "_code", "_alias", "_nocase"))
+    out = (df.join(small(exact), tok == F.col("_k1"), "left")
+           .join(small(folded), F.lower(tok) == F.col("_k2"), "left"))
+    prio = F.coalesce(F.col("_p1"), F.col("_p2"))
+    rule = F.coalesce(F.try_element_at(F.create_map(*[x for k, v in RULES.items()
+                                                    for x in (F.lit(k), F.lit(v))]), prio),
+                      F.lit("unknown"))
+    return (out.withColumn("code", F.coalesce("_c1", "_c2"))
             .withColumn("rule", rule)
-            .drop("_name", "_code", "_alias", "_nocase"))
+            .drop("_k1", "_p1", "_c1", "_k2", "_p2", "_c2"))
 
 
 def currency_tokens(listing_docs: DataFrame, cmap: DataFrame,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fairprice.operators import features as FE
 from fairprice.operators import fx, listings as L
 from fairprice.operators import scoring as S
+from fairprice.session import materialize
 from fairprice.sources.tables import Tables
 
 
@@ -76,20 +77,30 @@ class Context:
     def slot_caps(self) -> DataFrame:
         return FE.fit_slot_caps(self.listing_features)
 
+    SCORING_KEEP = ["realm", "league", "name", "type_line", "amount_in_base"]
+
+    @cached_property
+    def wide_table(self) -> DataFrame:
+        """Base features plus the listing columns scoring needs."""
+        return FE.feature_rows(self.listing_features, self.tables.unique_bases,
+                               caps=self.slot_caps, keep=self.SCORING_KEEP)
+
     @cached_property
     def base_table(self) -> DataFrame:
-        return FE.base_table(self.listings, self.stat_feats, self.tables.unique_bases,
-                             caps=self.slot_caps)
+        return self.wide_table.drop(*self.SCORING_KEEP)
+
+    @cached_property
+    def stored_base_table(self) -> DataFrame:
+        """The base table written once to shared storage, for jobs that
+        take several passes over it."""
+        return materialize(self.base_table, self.spark, "base_table")
 
     @cached_property
     def scoring_input(self) -> DataFrame:
         """Base features plus the columns scoring needs (market, names,
         asking price), routed to a model."""
-        f = FE.base_table(self.listings, self.stat_feats, self.tables.unique_bases,
-                          caps=self.slot_caps,
-                          keep=["realm", "league", "name", "type_line", "amount_in_base"])
         route = S.route(F.col("name"), F.col("type_line"), F.col("rarity"), self.model_keys)
-        return f.withColumn("model_key", route)
+        return self.wide_table.withColumn("model_key", route)
 
     # models -----------------------------------------------------------------
     @cached_property
@@ -109,7 +120,9 @@ class Context:
 
     @cached_property
     def residuals(self) -> DataFrame:
-        return S.residuals(self.scored)
+        """Residual table, written once to shared storage: diagnostics take
+        several passes over it, and the scoring lineage behind it is long."""
+        return materialize(S.residuals(self.scored), self.spark, "residuals")
 
     @cached_property
     def segments(self) -> DataFrame:

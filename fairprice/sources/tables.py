@@ -25,14 +25,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+# Size checks already made in this process, by plan hash and limit.
+_CHECKED: dict[tuple[int, int], bool] = {}
+
+
 def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast-hint ``df`` if it holds at most ``limit`` rows.
 
-    The count is one cheap job over a dimension-sized input.  Beyond the limit
-    the frame is returned unhinted, and the planner picks a shuffle join.
+    The count is one cheap job over a dimension-sized input, made once per
+    distinct plan.  Beyond the limit the frame is returned unhinted, and the
+    planner picks a shuffle join.
     """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    key = (df.semanticHash(), limit)
+    if key not in _CHECKED:
+        _CHECKED[key] = df.limit(limit + 1).count() <= limit
+    return F.broadcast(df) if _CHECKED[key] else df
 
 
 class Tables:
