@@ -9,6 +9,8 @@ is broadcast back.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -282,3 +284,32 @@ def min_support_segments(listings: DataFrame, min_rows: int = 5) -> DataFrame:
         F.when(unique & F.col("_ok"),
                F.concat(F.lit("unique_"), F.col("category"), F.lit("_"), F.col("type_line"))))
     return (j.select("id", F.explode(segs).alias("segment")).where(F.col("segment").isNotNull()))
+
+
+# --------------------------------------------------------------------------
+# One-hot encoding of descriptive columns
+# --------------------------------------------------------------------------
+
+MAX_LEVELS = 10_000
+
+
+def onehot(df: DataFrame, columns: list[str]) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Add ``<column>_<value>`` 0/1 columns for each lower-cased value of
+    each column and return the families.  Levels are a bounded dimension
+    (rarities, categories); the distinct values are fetched once and
+    checked against a bound.  A null value sets no column of its family."""
+    families: dict[str, list[str]] = {}
+    out = df
+    for c in columns:
+        levels = (df.select(F.lower(F.col(c)).alias("v")).where(F.col("v").isNotNull())
+                  .distinct().limit(MAX_LEVELS + 1).collect())
+        if len(levels) > MAX_LEVELS:
+            raise ValueError(f"{c} has more levels than a one-hot family allows")
+        values = sorted(r["v"] for r in levels)
+        names = []
+        for v in values:
+            name = f"{c}_{re.sub(r'[^a-z0-9]+', '_', v).strip('_')}"
+            names.append(name)
+            out = out.withColumn(name, (F.lower(F.col(c)) == v).cast("double"))
+        families[f"{c}_"] = sorted(names)
+    return out, families

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairprice.operators import collection as C
+from fairprice.operators import design as DS
 from fairprice.operators import diagnostics as D
 from fairprice.operators import scoring as S
 from fairprice.operators import features as FE
@@ -24,6 +25,11 @@ from fairprice.sources.sinks import write_nonempty, write_table
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
+# Descriptive columns one-hot encoded for design matrices, and the baseline
+# column preferred in each family.
+ONEHOT_COLUMNS = ["rarity", "category"]
+ONEHOT_BASELINES = {"rarity_": "rarity_normal"}
+
 
 # --------------------------------------------------------------------------
 # Currencies and rates
@@ -300,3 +306,100 @@ def bias_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def worst_predictions(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return D.worst_predictions(Context(spark, root).residuals, n)
+
+
+# --------------------------------------------------------------------------
+# Feature-table statistics, scaling and collinearity
+# --------------------------------------------------------------------------
+
+def _features_of(ctx: Context) -> tuple[DataFrame, list[str]]:
+    return ctx.stored_base_table, list(FE.BASE_FEATURES)
+
+
+def feature_prune(spark: SparkSession, root: str, deny: list[str] | None = None) -> DataFrame:
+    df, feats = _features_of(Context(spark, root))
+    return DS.prune(df, feats, deny)
+
+
+def feature_coverage(spark: SparkSession, root: str) -> DataFrame:
+    df, feats = _features_of(Context(spark, root))
+    return DS.coverage(df, feats)
+
+
+def feature_profile(spark: SparkSession, root: str) -> DataFrame:
+    df, feats = _features_of(Context(spark, root))
+    return DS.profile(df, feats + ["log_price"])
+
+
+def quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    df, feats = _features_of(Context(spark, root))
+    return DS.quality_gate(df, feats)
+
+
+def zscore_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Fit per-segment scalers and write the scaler table."""
+    ctx = Context(spark, root)
+    df, feats = _features_of(ctx)
+    rows = df.join(ctx.segments, "id")
+    path = run_dir(spark, "scalers")
+    write_table(DS.zscore_fit(rows, feats, ["segment"]), path)
+    return spark.read.parquet(path)
+
+
+def correlated_pairs(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
+    df, feats = _features_of(Context(spark, root))
+    pairs = DS.correlated_pairs(DS.moments(df, feats), threshold)
+    return spark.createDataFrame(pairs, "feature_a string, feature_b string, r double, abs_r double")
+
+
+def _kept(ctx: Context) -> tuple[DataFrame, list[str]]:
+    df, feats = _features_of(ctx)
+    return df, DS.kept_features(DS.prune(df, feats))
+
+
+def vif_table(spark: SparkSession, root: str) -> DataFrame:
+    df, kept = _kept(Context(spark, root))
+    v = DS.vif(DS.moments(df, kept))
+    rows = [(f, x, 0.0 if x == float("inf") else 1.0 / x, DS.vif_band(x)) for f, x in v.items()]
+    return spark.createDataFrame(rows, "feature string, vif double, tolerance double, band string")
+
+
+def vif_elimination(spark: SparkSession, root: str, threshold: float = 10.0,
+                    max_rounds: int = 100) -> DataFrame:
+    df, kept = _kept(Context(spark, root))
+    rows = DS.vif_elimination(DS.moments(df, kept), threshold, max_rounds)
+    return spark.createDataFrame(
+        rows, "feature string, removed_round int, vif_at_removal double, final_vif double")
+
+
+def design_validation(spark: SparkSession, root: str) -> DataFrame:
+    df, feats = _features_of(Context(spark, root))
+    return spark.createDataFrame(DS.validation_findings(df, feats),
+                                 "kind string, column string, count bigint")
+
+
+def feature_census(spark: SparkSession, root: str) -> DataFrame:
+    df, feats = _features_of(Context(spark, root))
+    return DS.census(df, feats)
+
+
+def onehot_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """One-hot rarity and category of every landed listing and report, per
+    family, whether a baseline column is dropped."""
+    ctx = Context(spark, root)
+    encoded, families = FE.onehot(ctx.docs, ONEHOT_COLUMNS)
+    return DS.onehot_baselines(encoded, families, ONEHOT_BASELINES)
+
+
+def design_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Per segment: report constant columns dropped, one-hot baselines
+    removed and the scaler of every scaled column; the scaled matrix is
+    written to shared storage."""
+    ctx = Context(spark, root)
+    df, feats = _features_of(ctx)
+    encoded, families = FE.onehot(df, ONEHOT_COLUMNS)
+    rows = encoded.join(ctx.segments, "id")
+    report, scaled = DS.design_matrix(rows, feats + [c for cols in families.values() for c in cols],
+                                      families, ONEHOT_BASELINES, "segment")
+    write_table(scaled, run_dir(spark, "design_matrix"), ["segment"])
+    return report
