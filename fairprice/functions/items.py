@@ -47,13 +47,24 @@ PROPERTY_RULES = [
 ADD_ELEMENTS = ["fire", "cold", "lightning", "chaos"]
 # Keywords of "+N to Level of ... <keyword> ..." modifiers, in matching order.
 LEVEL_KEYWORDS = ["lightning", "fire", "cold", "chaos", "spell"]
+# The older feature profile also knows bow gems, in this order.
+LEGACY_LEVEL_KEYWORDS = ["lightning", "fire", "cold", "chaos", "bow", "spell"]
 
-TEXT_FEATURES = (
-    [f"mod_add_{e}_avg" for e in ADD_ELEMENTS]
-    + ["mod_inc_attack_speed_pct", "mod_inc_crit_chance_pct", "mod_inc_phys_pct",
-       "mod_accuracy"]
-    + [f"mod_plus_levels_{k}" for k in LEVEL_KEYWORDS]
-)
+
+def text_features(level_keywords: list[str] = LEVEL_KEYWORDS) -> list[str]:
+    return ([f"mod_add_{e}_avg" for e in ADD_ELEMENTS]
+            + ["mod_inc_attack_speed_pct", "mod_inc_crit_chance_pct", "mod_inc_phys_pct",
+               "mod_accuracy"]
+            + [f"mod_plus_levels_{k}" for k in level_keywords])
+
+
+TEXT_FEATURES = text_features()
+
+# The older profile reads only attack rates, not cast rates.
+LEGACY_PROPERTY_RULES = [
+    (name, (lambda s: s.contains("attacks per second")) if name == "aps" else rule)
+    for name, rule in PROPERTY_RULES
+]
 
 
 # --------------------------------------------------------------------------
@@ -185,7 +196,7 @@ def modifiers(extended: Column) -> Column:
 # Modifier classification
 # --------------------------------------------------------------------------
 
-def text_rule(n: Column) -> tuple[Column, Column]:
+def text_rule(n: Column, level_keywords: list[str] = LEVEL_KEYWORDS) -> tuple[Column, Column]:
     """(feature name or null, value) of a display-text-only modifier, by the
     first matching rule on its normalised name."""
     pct = first_percent(n)
@@ -195,7 +206,7 @@ def text_rule(n: Column) -> tuple[Column, Column]:
         add_el = F.when(n.contains(e), F.lit(f"mod_add_{e}_avg")) if add_el is None \
             else add_el.when(n.contains(e), F.lit(f"mod_add_{e}_avg"))
     lvl_kw = None
-    for k in LEVEL_KEYWORDS:
+    for k in level_keywords:
         lvl_kw = F.when(n.contains(k), F.lit(f"mod_plus_levels_{k}")) if lvl_kw is None \
             else lvl_kw.when(n.contains(k), F.lit(f"mod_plus_levels_{k}"))
     r1 = n.contains("adds") & n.contains("damage") & add_el.isNotNull()
@@ -213,7 +224,8 @@ def text_rule(n: Column) -> tuple[Column, Column]:
     return feature, value
 
 
-def classify_modifiers(mods: Column, known_ids: list[str]) -> Column:
+def classify_modifiers(mods: Column, known_ids: list[str],
+                       level_keywords: list[str] = LEVEL_KEYWORDS) -> Column:
     """Add per-modifier classification fields:
 
     * ``structured``: some magnitude has a known stat id or a non-zero value;
@@ -228,7 +240,7 @@ def classify_modifiers(mods: Column, known_ids: list[str]) -> Column:
             g["stat_id"].alias("stat_id"), g["value"].alias("value"),
             F.coalesce(F.array_contains(known, g["stat_id"]), F.lit(False)).alias("known")))
         structured = F.exists(mags, lambda g: g["known"] | (g["value"] != 0))
-        feature, value = text_rule(m["norm_name"])
+        feature, value = text_rule(m["norm_name"], level_keywords)
         textual = ~structured & (m["norm_name"] != "")
         lvl = m["level"]
         return m.withField("mags", mags) \
@@ -240,9 +252,9 @@ def classify_modifiers(mods: Column, known_ids: list[str]) -> Column:
     return F.transform(mods, one)
 
 
-def text_feature_sums(cmods: Column) -> dict[str, Column]:
+def text_feature_sums(cmods: Column, names: list[str] = TEXT_FEATURES) -> dict[str, Column]:
     out = {}
-    for name in TEXT_FEATURES:
+    for name in names:
         hits = F.filter(cmods, _field_equals("text_feature", name))
         out[name] = F.aggregate(hits, F.lit(0.0), lambda acc, m: acc + m["text_value"])
     return out

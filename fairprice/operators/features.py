@@ -72,29 +72,36 @@ def with_unique_name(df: DataFrame, unique_bases: DataFrame) -> DataFrame:
     return j.withColumn("unique_name", name).drop("_bt", "_un")
 
 
-def parse_blocks(listings: DataFrame, stat_feats: dict[str, list[str]]) -> DataFrame:
+def parse_blocks(listings: DataFrame, stat_feats: dict[str, list[str]],
+                 level_keywords: list[str] = I.LEVEL_KEYWORDS) -> DataFrame:
     """Add the parsed attribute and modifier arrays ``_props``, ``_reqs`` and
     ``_mods`` to listings that still carry their ``item`` block."""
     known = sorted({s for ids in stat_feats.values() for s in ids})
     return (listings
             .withColumn("_props", I.attributes(F.col("item.properties")))
             .withColumn("_reqs", I.attributes(I.requirements_block(F.col("item"))))
-            .withColumn("_mods", I.classify_modifiers(I.modifiers(F.col("item.extended")), known)))
+            .withColumn("_mods", I.classify_modifiers(I.modifiers(F.col("item.extended")), known,
+                                                      level_keywords)))
 
 
-def raw_features(listings: DataFrame, stat_feats: dict[str, list[str]]) -> DataFrame:
+def raw_features(listings: DataFrame, stat_feats: dict[str, list[str]],
+                 property_rules=I.PROPERTY_RULES,
+                 level_keywords: list[str] = I.LEVEL_KEYWORDS) -> DataFrame:
     """Every per-listing feature before slot estimation and clean-up:
     requirement and property pivots (including the damage averages and
     attack rate), modifier summary, text features, flags, known-stat sums
-    (``stat_<feature>`` and ``has_<feature>``) and damage per second."""
-    p = parse_blocks(listings, stat_feats)
+    (``stat_<feature>`` and ``has_<feature>``) and damage per second.
+
+    ``property_rules`` and ``level_keywords`` select the feature profile
+    (the older profile reads no cast rate and knows bow gems)."""
+    p = parse_blocks(listings, stat_feats, level_keywords)
     mods = F.col("_mods")
     explicit = F.filter(mods, lambda m: m["kind"] == "explicit")
     pool = I.other_pool(mods)
     n_pool = F.size(pool)
     cols: dict[str, F.Column] = {}
     cols.update(I.pivot_attributes(F.col("_reqs"), I.REQUIREMENT_RULES))
-    cols.update(I.pivot_attributes(F.col("_props"), I.PROPERTY_RULES))
+    cols.update(I.pivot_attributes(F.col("_props"), property_rules))
     cols["implicit_mod_count"] = F.size(F.filter(mods, lambda m: m["kind"] == "implicit")).cast("double")
     cols["explicit_mod_count"] = F.size(explicit).cast("double")
     cols["highest_explicit_tier_num"] = F.greatest(
@@ -108,7 +115,7 @@ def raw_features(listings: DataFrame, stat_feats: dict[str, list[str]]) -> DataF
         pool, F.lit(0.0), lambda a, e: a + e["value"]) / n_pool).otherwise(F.lit(0.0))
     cols["other_mods_avg_level"] = F.when(n_pool > 0, F.aggregate(
         pool, F.lit(0.0), lambda a, e: a + e["level"]) / n_pool).otherwise(F.lit(0.0))
-    cols.update(I.text_feature_sums(mods))
+    cols.update(I.text_feature_sums(mods, I.text_features(level_keywords)))
     cols["is_corrupted"] = bool01(F.col("corrupted"))
     cols["is_unmodifiable"] = bool01(F.col("unmodifiable"))
     cols["is_duplicated"] = bool01(F.col("duplicated"))
@@ -138,17 +145,18 @@ def raw_features(listings: DataFrame, stat_feats: dict[str, list[str]]) -> DataF
 # Open slots
 # --------------------------------------------------------------------------
 
-def fit_slot_caps(features: DataFrame, quantile: float = SLOT_QUANTILE) -> DataFrame:
-    """``(category, cap)``: the category's 95th percentile of explicit
-    modifier counts (null category is its own group)."""
-    return features.groupBy("category").agg(
+def fit_slot_caps(features: DataFrame, quantile: float = SLOT_QUANTILE,
+                  key: str = "category") -> DataFrame:
+    """``(key, cap)``: the group's 95th percentile of explicit modifier
+    counts (a null key is its own group)."""
+    return features.groupBy(key).agg(
         F.percentile("explicit_mod_count", F.lit(quantile)).alias("cap"))
 
 
-def apply_slot_caps(features: DataFrame, caps: DataFrame) -> DataFrame:
-    """Add ``cap`` and ``open_slots_est`` from stored caps."""
-    c = caps.select(F.col("category").alias("_cat"), F.col("cap"))
-    j = features.join(small(c), features["category"].eqNullSafe(F.col("_cat")), "left").drop("_cat")
+def apply_slot_caps(features: DataFrame, caps: DataFrame, key: str = "category") -> DataFrame:
+    """Add ``cap`` and ``open_slots_est`` from stored caps keyed by ``key``."""
+    c = caps.select(F.col(key).alias("_cat"), F.col("cap"))
+    j = features.join(small(c), features[key].eqNullSafe(F.col("_cat")), "left").drop("_cat")
     blocked = (F.col("is_corrupted") == 1) | (F.col("is_unmodifiable") == 1)
     slots = F.when(blocked, F.lit(0.0)).otherwise(
         F.greatest(F.lit(0.0), F.coalesce(F.col("cap") - F.col("explicit_mod_count"), F.lit(0.0))))
@@ -257,18 +265,22 @@ def stat_rows(raw: DataFrame, stat_feats: dict[str, list[str]]) -> DataFrame:
     return raw.select("id", F.explode(F.array(*entries)).alias("e")).select("id", "e.*")
 
 
-def segments(df: DataFrame) -> DataFrame:
-    """``(id, segment)``: ``craftables`` and ``category_<category>`` for
-    craftable listings, ``unique_<unique_name>`` for unique ones (none for
-    the name ``Unknown``).  Null rarity counts as craftable."""
-    unique = F.lower(F.col("rarity")).eqNullSafe(F.lit("unique"))
+def segment_list(rarity: F.Column, category: F.Column, unique_name: F.Column) -> F.Column:
+    """A listing's model segments: ``craftables`` and ``category_<category>``
+    for craftable listings, ``unique_<unique_name>`` for unique ones (none
+    for the name ``Unknown``).  Null rarity counts as craftable."""
+    unique = F.lower(rarity).eqNullSafe(F.lit("unique"))
     segs = F.array(
         F.when(~unique, F.lit("craftables")),
-        F.when(~unique & F.col("category").isNotNull(), F.concat(F.lit("category_"), F.col("category"))),
-        F.when(unique & (F.col("unique_name") != "Unknown"),
-               F.concat(F.lit("unique_"), F.col("unique_name"))))
-    return (df.select("id", F.explode(segs).alias("segment"))
-            .where(F.col("segment").isNotNull()))
+        F.when(~unique & category.isNotNull(), F.concat(F.lit("category_"), category)),
+        F.when(unique & (unique_name != "Unknown"), F.concat(F.lit("unique_"), unique_name)))
+    return F.filter(segs, lambda s: s.isNotNull())
+
+
+def segments(df: DataFrame) -> DataFrame:
+    """``(id, segment)``, one row per listing and segment."""
+    segs = segment_list(F.col("rarity"), F.col("category"), F.col("unique_name"))
+    return df.select("id", F.explode(segs).alias("segment"))
 
 
 def min_support_segments(listings: DataFrame, min_rows: int = 5) -> DataFrame:
@@ -313,3 +325,49 @@ def onehot(df: DataFrame, columns: list[str]) -> tuple[DataFrame, dict[str, list
             out = out.withColumn(name, (F.lower(F.col(c)) == v).cast("double"))
         families[f"{c}_"] = sorted(names)
     return out, families
+
+
+# --------------------------------------------------------------------------
+# Feature hooks
+# --------------------------------------------------------------------------
+
+FULL_QUALITY = 20.0
+
+
+def quality_normalized_damage(df: DataFrame) -> DataFrame:
+    """Feature hook: physical damage as it would be at 20% quality.
+
+    Traders compare weapons at full quality, since quality is cheap to add;
+    physical damage scales with ``1 + quality / 100``.  Items already at or
+    above full quality keep their damage."""
+    q = F.greatest(F.col("quality"), F.lit(0.0))
+    factor = F.when(q < FULL_QUALITY, (1.0 + FULL_QUALITY / 100.0) / (1.0 + q / 100.0)).otherwise(F.lit(1.0))
+    return df.withColumn("phys_avg", F.col("phys_avg") * factor)
+
+
+# --------------------------------------------------------------------------
+# Older feature profile
+# --------------------------------------------------------------------------
+
+LEGACY_RAW_CHANNELS = ["aps", "phys_avg", "fire_avg", "cold_avg", "lightning_avg", "chaos_avg"]
+
+
+def legacy_features(listings: DataFrame, stat_feats: dict[str, list[str]],
+                    compute_dps: bool = True) -> tuple[DataFrame, list[str]]:
+    """The older feature profile: no flag columns, attack rate only (no cast
+    rate), bow gems among the level keywords; with ``compute_dps`` the
+    per-channel damage per second replaces the rate and raw channels,
+    otherwise the raw channels are kept.  Open slots count only for items
+    that are neither corrupted nor unmodifiable.  It needs no prices, so it
+    runs on landed documents alone.  Returns the table and its feature
+    columns (constant columns are pruned by the caller)."""
+    raw = raw_features(listings, stat_feats, I.LEGACY_PROPERTY_RULES, I.LEGACY_LEVEL_KEYWORDS)
+    caps = fit_slot_caps(raw)
+    f = apply_slot_caps(raw, caps)
+    text = I.text_features(I.LEGACY_LEVEL_KEYWORDS)
+    feats = (["ilvl", "socket_count"] + REQUIREMENT_FEATURES + PROPERTY_KEPT
+             + SUMMARY_FEATURES + text
+             + (DPS_FEATURES if compute_dps else LEGACY_RAW_CHANNELS) + ["open_slots_est"])
+    out = f.select("id", "category", "rarity",
+                   *[finite_or_zero(F.col("ilvl_f" if n == "ilvl" else n)).alias(n) for n in feats])
+    return out, feats

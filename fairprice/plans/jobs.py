@@ -20,7 +20,8 @@ from fairprice.operators import scoring as S
 from fairprice.operators import features as FE
 from fairprice.operators import fx, listings as L
 from fairprice.plans.context import Context
-from fairprice.session import run_dir
+from fairprice.functions.items import TEXT_FEATURES
+from fairprice.session import materialize, run_dir
 from fairprice.sources.sinks import write_nonempty, write_table
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -182,7 +183,6 @@ def modifier_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def modifier_text_features(spark: SparkSession, root: str) -> DataFrame:
-    from fairprice.functions.items import TEXT_FEATURES
     return Context(spark, root).doc_features.select("id", *TEXT_FEATURES)
 
 
@@ -403,3 +403,71 @@ def design_matrix(spark: SparkSession, root: str) -> DataFrame:
                                       families, ONEHOT_BASELINES, "segment")
     write_table(scaled, run_dir(spark, "design_matrix"), ["segment"])
     return report
+
+
+# --------------------------------------------------------------------------
+# Feature tables: full, per unique item, older profile, hooks
+# --------------------------------------------------------------------------
+
+def item_features(spark: SparkSession, root: str, hooks: list | None = None,
+                  deny: list[str] | None = None) -> DataFrame:
+    """The full feature table: base features plus one column per known
+    stat, user hooks, variance pruning fitted on all rows, and each
+    listing's model segments."""
+    ctx = Context(spark, root)
+    known = FE.known_stat_columns(ctx.stat_feats)
+    raw = ctx.listing_features if not hooks else FE.raw_features_with_hooks(
+        ctx.listings, ctx.stat_feats, hooks)
+    rows = FE.feature_rows(raw, ctx.tables.unique_bases, caps=ctx.slot_caps,
+                           extra_features=[f"stat_{k}" for k in known])
+    rows = rows.withColumnsRenamed({f"stat_{k}": k for k in known})
+    stored = materialize(rows, spark, "item_features")
+    feats = list(FE.BASE_FEATURES) + known
+    kept = set(DS.kept_features(DS.prune(stored, feats, deny)))
+    segs = FE.segment_list(F.col("rarity"), F.col("category"), F.col("unique_name"))
+    return stored.select("id", *FE.METADATA, segs.alias("segments"),
+                         *[f for f in feats if f in kept], *FE.TARGETS)
+
+
+def segment_features(spark: SparkSession, root: str) -> DataFrame:
+    """Feature rows of unique items, fitted per unique-item segment: the
+    open-slot cap is the segment's own 95th percentile, and features
+    constant within the segment are pruned (set to null) for it."""
+    ctx = Context(spark, root)
+    raw = FE.with_unique_name(ctx.listing_features, ctx.tables.unique_bases)
+    unique = F.lower(F.col("rarity")).eqNullSafe(F.lit("unique")) & (F.col("unique_name") != "Unknown")
+    raw = raw.where(unique).withColumn("segment", F.concat(F.lit("unique_"), F.col("unique_name")))
+    caps = FE.fit_slot_caps(raw, key="segment")
+    rows = FE.with_targets(FE.apply_slot_caps(raw, caps, key="segment"))
+    feats = list(FE.BASE_FEATURES)
+    rows = rows.select("id", "segment", *FE.METADATA,
+                       *[FE.finite_or_zero(F.col("ilvl_f" if n == "ilvl" else n)).alias(n) for n in feats],
+                       *FE.TARGETS)
+    stored = materialize(rows, spark, "segment_features")
+    var = stored.groupBy("segment").agg(
+        F.map_from_arrays(F.array(*[F.lit(f) for f in feats]),
+                          F.array(*[F.var_samp(f) for f in feats])).alias("_v"))
+    j = stored.join(F.broadcast(var), "segment")
+    kept = {f: F.col("_v")[f].isNull() | (F.col("_v")[f] > DS.VAR_EPS) for f in feats}
+    return j.select("id", "segment", *FE.METADATA,
+                    *[F.when(kept[f], F.col(f)).alias(f) for f in feats], *FE.TARGETS)
+
+
+def legacy_feature_profile(spark: SparkSession, root: str, compute_dps: bool = True) -> DataFrame:
+    """The older feature profile of every landed listing, with columns
+    constant over all rows pruned."""
+    ctx = Context(spark, root)
+    table, feats = FE.legacy_features(ctx.docs, ctx.stat_feats, compute_dps)
+    stored = materialize(table, spark, "legacy_features")
+    kept = set(DS.kept_features(DS.prune(stored, feats)))
+    return stored.select("id", "category", "rarity", *[f for f in feats if f in kept])
+
+
+def feature_hooks(spark: SparkSession, root: str, hooks: list | None = None) -> DataFrame:
+    """Run user feature steps between parsing and damage per second.  The
+    default step normalises physical damage to full quality, so the
+    physical damage per second reflects it."""
+    ctx = Context(spark, root)
+    steps = hooks if hooks is not None else [FE.quality_normalized_damage]
+    raw = FE.raw_features_with_hooks(ctx.docs, ctx.stat_feats, steps)
+    return raw.select("id", "quality", "aps", "phys_avg", *FE.DPS_FEATURES)
