@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,9 @@ from fairprice.operators import diagnostics as D
 from fairprice.operators import scoring as S
 from fairprice.operators import features as FE
 from fairprice.operators import fx, listings as L
+from fairprice.operators import training as TR
 from fairprice.plans.context import Context
+from fairprice.streaming import listings as ST
 from fairprice.functions.items import TEXT_FEATURES
 from fairprice.session import materialize, run_dir
 from fairprice.sources.sinks import write_nonempty, write_table
@@ -471,3 +475,210 @@ def feature_hooks(spark: SparkSession, root: str, hooks: list | None = None) ->
     steps = hooks if hooks is not None else [FE.quality_normalized_damage]
     raw = FE.raw_features_with_hooks(ctx.docs, ctx.stat_feats, steps)
     return raw.select("id", "quality", "aps", "phys_avg", *FE.DPS_FEATURES)
+
+
+# --------------------------------------------------------------------------
+# Robust linear models per segment
+# --------------------------------------------------------------------------
+
+def _store(spark: SparkSession, job: str):
+    def store(df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, spark, f"{job}/{name}")
+    return store
+
+
+def _model_rows(ctx: Context, seed: int, segments: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
+    """Priced base-table rows in each of their segments, with split and
+    fold, and the globally kept features."""
+    df, feats = _features_of(ctx)
+    kept = DS.kept_features(DS.prune(df, feats))
+    segs = ctx.segments if segments is None else segments
+    rows = S.assign_folds(df.where(F.col("price") > 0), seed).join(segs, "id")
+    return rows, kept
+
+
+def _segment_models(spark: SparkSession, root: str, seed: int, job: str) -> TR.SegmentModels:
+    ctx = Context(spark, root)
+    rows, kept = _model_rows(ctx, seed)
+    return TR.SegmentModels(rows, kept, _store(spark, job))
+
+
+def huber_fit(spark: SparkSession, root: str, seed: int = S.DEFAULT_SEED) -> DataFrame:
+    """Unpenalised Huber fit per segment on its training rows, with
+    coefficients on the z-scored scale and test metrics in log space."""
+    m = _segment_models(spark, root, seed, "huber_fit")
+    fits = m.fits("huber")
+    coefs = {seg: fits[(seg, TR.FULL_FIT)].beta for seg in m.segments
+             if (seg, TR.FULL_FIT) in fits and fits[(seg, TR.FULL_FIT)].error is None}
+    metrics = m.test_metrics(coefs)
+    rows = [(seg, term, c, *metrics.get(seg, (None, None, None, 0))[:3])
+            for seg, term, c in m.coefficient_rows(coefs)]
+    return spark.createDataFrame(rows, "segment string, term string, coefficient double, "
+                                       "test_r2 double, test_rmse double, test_mae double")
+
+
+def huber_cv_r2(spark: SparkSession, root: str, seed: int = S.DEFAULT_SEED) -> DataFrame:
+    """Held-out R-squared of the Huber model per segment and fold, and the
+    mean and population std over folds (fold -1)."""
+    m = _segment_models(spark, root, seed, "huber_cv_r2")
+    rows = []
+    for seg, scores in m.cv_r2("huber").items():
+        for f, r2 in enumerate(scores):
+            rows.append((seg, f, r2, None))
+        mean, std = TR.mean_std(scores)
+        rows.append((seg, -1, mean, std))
+    return spark.createDataFrame(rows, "segment string, fold int, r2 double, r2_std double")
+
+
+def _search_table(spark: SparkSession, m: TR.SegmentModels, kind: str) -> DataFrame:
+    best = m.best(kind)
+    refits = m.refits(kind)
+    metrics = m.test_metrics({seg: s.beta for seg, s in refits.items() if s.error is None})
+    rows = []
+    for seg, scored in m.search(kind).items():
+        for pen, scores in scored:
+            mean, _ = TR.mean_std(scores)
+            is_best = seg in best and best[seg][0] == pen
+            test = metrics.get(seg, (None,))[0] if is_best else None
+            if kind == "ridge":
+                rows.append((seg, pen.alpha, mean, is_best, test))
+            else:
+                spec = refits.get(seg)
+                nz = int(np.count_nonzero(np.abs(spec.beta[1:]) > 1e-12)) \
+                    if is_best and spec is not None and spec.error is None else None
+                rows.append((seg, pen.alpha, pen.l1_ratio, mean, is_best, test, nz))
+    if kind == "ridge":
+        return spark.createDataFrame(rows, "segment string, alpha double, cv_mean_r2 double, "
+                                           "best boolean, test_r2 double")
+    return spark.createDataFrame(rows, "segment string, alpha double, l1_ratio double, "
+                                       "cv_mean_r2 double, best boolean, test_r2 double, nonzero int")
+
+
+def huber_ridge_search(spark: SparkSession, root: str, seed: int = S.DEFAULT_SEED) -> DataFrame:
+    """Five-fold search of the ridge penalty of the Huber model per segment;
+    the best penalty is refitted on all training rows."""
+    return _search_table(spark, _segment_models(spark, root, seed, "ridge_search"), "ridge")
+
+
+def huber_elasticnet_search(spark: SparkSession, root: str, seed: int = S.DEFAULT_SEED) -> DataFrame:
+    """Five-fold search of penalty and L1 ratio of the elastic-net Huber
+    model per segment; the best candidate is refitted."""
+    return _search_table(spark, _segment_models(spark, root, seed, "elasticnet_search"), "elasticnet")
+
+
+def _compare_rows(m: TR.SegmentModels) -> list[tuple]:
+    out = []
+    for kind in ("ridge", "elasticnet"):
+        best = m.best(kind)
+        refits = m.refits(kind)
+        metrics = m.test_metrics({seg: s.beta for seg, s in refits.items() if s.error is None})
+        for seg, (pen, _) in best.items():
+            scores = next(s_ for p_, s_ in m.search(kind)[seg] if p_ == pen)
+            mean, std = TR.mean_std(scores)
+            r2, rmse, mae, _ = metrics.get(seg, (None, None, None, 0))
+            out.append((seg, kind, pen.alpha, pen.l1_ratio if kind == "elasticnet" else None,
+                        mean, std, r2, rmse, mae))
+    by_seg: dict[str, list] = {}
+    for r in out:
+        by_seg.setdefault(r[0], []).append(r)
+    rows = []
+    for seg, rs in by_seg.items():
+        def key(r):
+            return (-(r[6] if r[6] is not None else -np.inf), 0 if r[1] == "ridge" else 1)
+        winner = sorted(rs, key=key)[0][1]
+        rows += [(*r, r[1] == winner) for r in rs]
+    return rows
+
+
+COMPARE_SCHEMA = ("segment string, family string, best_alpha double, best_l1_ratio double, "
+                  "cv_mean_r2 double, cv_std_r2 double, test_r2 double, test_rmse double, "
+                  "test_mae double, winner boolean")
+
+
+def model_compare(spark: SparkSession, root: str, seed: int = S.DEFAULT_SEED) -> DataFrame:
+    """Best ridge and elastic-net Huber model per segment; the higher test
+    R-squared wins, ridge on ties."""
+    m = _segment_models(spark, root, seed, "model_compare")
+    return spark.createDataFrame(_compare_rows(m), COMPARE_SCHEMA)
+
+
+def segment_model_training(spark: SparkSession, root: str, seed: int = S.DEFAULT_SEED,
+                           vif_threshold: float = 10.0) -> DataFrame:
+    """Train and register one model for craftables and one per unique name.
+
+    Features are built once and stored; pruning, scaling and VIF
+    elimination are fitted on each segment's training rows; the winner of
+    the ridge / elastic-net comparison is refitted and registered.  The
+    registry and comparison tables are written to shared storage; segments
+    that fail get one row with their reason."""
+    ctx = Context(spark, root)
+    segs = ctx.segments.where((F.col("segment") == "craftables") | F.col("segment").startswith("unique_"))
+    df, feats = _features_of(ctx)
+    rows = S.assign_folds(df.where(F.col("price") > 0), seed).join(segs, "id")
+    m = TR.SegmentModels(rows, feats, _store(spark, "segment_models"), vif_threshold=vif_threshold)
+    compare = _compare_rows(m)
+    out_dir = run_dir(spark, "segment_models")
+    write_table(spark.createDataFrame(compare, COMPARE_SCHEMA), f"{out_dir}/comparison")
+    winners = {r[0]: r[1] for r in compare if r[-1]}
+    scal = {(r["segment"], r["feature"]): (r["mean"], r["std"]) for r in m.scaler.collect()}
+    registry = []
+    for seg in m.segments:
+        key = "craftables_model" if seg == "craftables" else f"{seg[len('unique_'):]}_model"
+        kind = winners.get(seg)
+        spec = m.refits(kind).get(seg) if kind else None
+        if spec is None or spec.error is not None:
+            reason = spec.error if spec is not None else "no candidate could be scored"
+            registry.append((key, None, None, None, None, L.BASE_CURRENCY, f"failed: {reason}"))
+            continue
+        registry.append((key, S.INTERCEPT, float(spec.beta[0]), None, None, L.BASE_CURRENCY, "ok"))
+        for i in spec.active:
+            f = feats[i - 1]
+            mu, sd = scal.get((seg, f), (0.0, 1.0))
+            registry.append((key, f, float(spec.beta[i]), mu, sd, L.BASE_CURRENCY, "ok"))
+    schema = ("model_key string, term string, coefficient double, scaler_mean double, "
+              "scaler_std double, currency string, status string")
+    write_table(spark.createDataFrame(registry, schema), f"{out_dir}/model_registry")
+    return spark.read.parquet(f"{out_dir}/model_registry")
+
+
+# --------------------------------------------------------------------------
+# Streaming ingestion and detection
+# --------------------------------------------------------------------------
+
+def listing_stream_ingest(spark: SparkSession, root: str, source: str | None = None,
+                          out: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest landed listing documents as a stream: first arrival per id
+    wins across micro-batches, rejects go to a side table, outputs are
+    written per batch id, and a rerun resumes from the checkpoint.
+
+    ``source`` is the folder (or file) the documents land in, by default
+    the ``listing_docs`` table under ``root``; ``out`` the output folder
+    (a fresh one under the shared folder when omitted)."""
+    ctx = Context(spark, root)
+    out = out or run_dir(spark, "listing_stream")
+    source = source or f"{ctx.tables.root}/listing_docs.parquet"
+    stream = ST.ListingStream(ctx.cmap, ctx.tables.currency_aliases, ctx.base_rates)
+    ST.run_stream(spark, source, ctx.tables.listing_docs.schema, out, f"{out}/_checkpoint",
+                  ST.ingest_batches(stream, out), files_per_trigger)
+    return spark.read.parquet(f"{out}/listings").select(*ST.STREAM_COLUMNS)
+
+
+def stream_detection(spark: SparkSession, root: str, source: str | None = None,
+                     out: str | None = None, files_per_trigger: int | None = None,
+                     threshold: float = S.DEFAULT_THRESHOLD) -> DataFrame:
+    """Score and flag listings as they land.  Rates, models and the
+    open-slot caps (fitted on the stored listings table) are loaded once;
+    each micro-batch writes its audit and undervalued rows idempotently."""
+    ctx = Context(spark, root)
+    out = out or run_dir(spark, "detection_stream")
+    source = source or f"{ctx.tables.root}/listing_docs.parquet"
+    caps_path = f"{out}/_slot_caps"
+    write_table(ctx.slot_caps, caps_path, mode="overwrite")
+    caps = spark.read.parquet(caps_path)
+    detector = ST.DetectionStream(ctx.stat_feats, ctx.tables.unique_bases, caps, ctx.models,
+                                  ctx.model_keys, ctx.base_rates, threshold=threshold)
+    stream = ST.ListingStream(ctx.cmap, ctx.tables.currency_aliases, ctx.base_rates)
+    handler = ST.ingest_batches(stream, out, on_accepted=ST.detection_outputs(detector, out))
+    ST.run_stream(spark, source, ctx.tables.listing_docs.schema, out, f"{out}/_checkpoint",
+                  handler, files_per_trigger)
+    return spark.read.parquet(f"{out}/audit").drop("batch_id")
