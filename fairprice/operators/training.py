@@ -242,13 +242,16 @@ def solve(gram: Gram, active: list[int], pen: Penalty, scale: float = 1.0,
         sol = np.linalg.lstsq(sub.g + reg, sub.c, rcond=1e-12)[0]
     else:
         start = None if init is None else init[idx]
-        sol = elastic_net_batch(sub, np.array([pen.alpha]), np.array([pen.l1_ratio]), init=start)[:, 0]
+        # Inside reweighting the start is the previous solution, and the
+        # outer loop keeps iterating, so fewer inner steps are needed.
+        sol = elastic_net_batch(sub, np.array([pen.alpha]), np.array([pen.l1_ratio]), init=start,
+                                max_iter=1000 if start is None else 200)[:, 0]
     b[idx] = sol
     return b
 
 
 def elastic_net_batch(sub: Gram, alphas: np.ndarray, ratios: np.ndarray,
-                      max_iter: int = 1500, tol: float = 1e-8,
+                      max_iter: int = 1000, tol: float = 1e-8,
                       init: np.ndarray | None = None) -> np.ndarray:
     """Elastic net for many penalties on one Gram matrix at once: minimise
     ``(b'Gb - 2 b'c) / (2 n) + alpha ((1 - l1) / 2 |b|^2 + l1 |b|_1)`` with
@@ -525,9 +528,11 @@ class SegmentModels:
         scaled Huber fits) or ``elasticnet`` (on the fixed-threshold fits)."""
         family = "huber" if kind == "ridge" else "fixed"
         fits = self.fits(family)
-        return {seg: self._search.setdefault((seg, kind), search(fits, self.base, seg,
-                                                                   "ridge" if kind == "ridge" else "en"))
-                for seg in self.segments}
+        for seg in self.segments:
+            if (seg, kind) not in self._search:
+                self._search[(seg, kind)] = search(fits, self.base, seg,
+                                                   "ridge" if kind == "ridge" else "en")
+        return {seg: self._search[(seg, kind)] for seg in self.segments}
 
     def best(self, kind: str) -> dict[str, tuple[Penalty, float]]:
         return {seg: b for seg, scored in self.search(kind).items()

@@ -9,6 +9,7 @@ write them under a fresh folder in the cluster's shared storage
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import numpy as np
 
@@ -22,6 +23,7 @@ from fairprice.operators import scoring as S
 from fairprice.operators import features as FE
 from fairprice.operators import fx, listings as L
 from fairprice.operators import training as TR
+from fairprice.operators import trees as T
 from fairprice.plans.context import Context
 from fairprice.streaming import listings as ST
 from fairprice.functions.items import TEXT_FEATURES
@@ -682,3 +684,120 @@ def stream_detection(spark: SparkSession, root: str, source: str | None = None,
     ST.run_stream(spark, source, ctx.tables.listing_docs.schema, out, f"{out}/_checkpoint",
                   handler, files_per_trigger)
     return spark.read.parquet(f"{out}/audit").drop("batch_id")
+
+
+# --------------------------------------------------------------------------
+# Tree ensembles, leaderboard and ensemble
+# --------------------------------------------------------------------------
+
+def _tree_data(spark: SparkSession, ctx: Context, seed: int) -> tuple[DataFrame, list[str]]:
+    """Priced craftable rows with folds, kept features assembled as a
+    vector, written once and cached for the many fits."""
+    df, feats = _features_of(ctx)
+    kept = DS.kept_features(DS.prune(df, feats))
+    craft = df.where((F.col("price") > 0) & ~F.lower(F.col("rarity")).eqNullSafe(F.lit("unique")))
+    data = materialize(T.assemble(S.assign_folds(craft, seed), kept), spark, "tree_data").cache()
+    return data, kept
+
+
+def _boosted(spark: SparkSession, root: str, seed: int):
+    ctx = Context(spark, root)
+    data, kept = _tree_data(spark, ctx, seed)
+    cands = T.boosted_search(data)
+    b = T.best(cands)
+    return data, kept, cands, b, T.refit(T.gbt(b.params), data)
+
+
+def _forests(spark: SparkSession, root: str, seed: int):
+    ctx = Context(spark, root)
+    data, kept = _tree_data(spark, ctx, seed)
+    cands = T.forest_search(data)
+    b = T.best(cands)
+    return data, kept, cands, b, T.refit(T.forest(b.params), data)
+
+
+def boosted_tree_search(spark: SparkSession, root: str, seed: int = S.DEFAULT_SEED) -> DataFrame:
+    """Five-fold grid search of gradient-boosted trees on craftable listings;
+    the best candidate is refitted and scored on the test rows."""
+    _, _, cands, b, ref = _boosted(spark, root, seed)
+    rows = [(c.params["rounds"], c.params["learning_rate"], c.params["depth"], c.params["subsample"],
+             c.cv_mean, ref.test_r2 if c is b else None, c is b) for c in cands]
+    return spark.createDataFrame(rows, "rounds int, learning_rate double, depth int, subsample double, "
+                                       "cv_mean_r2 double, test_r2 double, best boolean")
+
+
+def forest_search(spark: SparkSession, root: str, seed: int = S.DEFAULT_SEED) -> DataFrame:
+    """Five-fold grid search of random forests (with and without
+    bootstrap) on craftable listings."""
+    _, _, cands, b, ref = _forests(spark, root, seed)
+    rows = [(c.params["trees"], c.params["max_depth"], c.params["bootstrap"], c.cv_mean,
+             ref.test_r2 if c is b else None, c is b) for c in cands]
+    return spark.createDataFrame(rows, "trees int, max_depth int, bootstrap boolean, cv_mean_r2 double, "
+                                       "test_r2 double, best boolean")
+
+
+def tree_importance(spark: SparkSession, root: str, seed: int = S.DEFAULT_SEED) -> DataFrame:
+    """The fifteen most important features of the best boosted and forest
+    models."""
+    rows = []
+    for name, run in (("boosted_trees", _boosted), ("random_forest", _forests)):
+        _, kept, _, _, ref = run(spark, root, seed)
+        rows += [(name, f, v, r) for f, v, r in T.importances(ref.model, kept)]
+    return spark.createDataFrame(rows, "model string, feature string, importance double, rank int")
+
+
+def _leaderboard(spark: SparkSession, root: str, seed: int):
+    """Leaderboard rows and each family's test predictions."""
+    ctx = Context(spark, root)
+    rows, preds = [], {}
+    df, feats = _features_of(ctx)
+    kept = DS.kept_features(DS.prune(df, feats))
+    craft = ctx.segments.where(F.col("segment") == "craftables")
+    lin = S.assign_folds(df.where(F.col("price") > 0), seed).join(craft, "id")
+    m = TR.SegmentModels(lin, kept, _store(spark, "leaderboard"))
+    for kind, name in (("ridge", "huber_ridge"), ("elasticnet", "huber_elasticnet")):
+        t0 = time.perf_counter()
+        best = m.best(kind).get("craftables")
+        spec = m.refits(kind).get("craftables")
+        if best is None or spec is None or spec.error:
+            continue
+        r2, rmse, _, _ = m.test_metrics({"craftables": spec.beta}).get("craftables", (None, None, None, 0))
+        train_r2 = m.base[("craftables", TR.FULL_FIT)].r2(spec.beta)
+        pen = best[0]
+        params = f"alpha={pen.alpha:.3g}" + (f", l1_ratio={pen.l1_ratio}" if kind == "elasticnet" else "")
+        rows.append((name, best[1], train_r2, r2, rmse, time.perf_counter() - t0, params))
+        coefs = spark.createDataFrame([("craftables", name, [float(v) for v in spec.beta])],
+                                      "segment string, family string, beta array<double>")
+        preds[name] = TR.score_rows(m.design, F.broadcast(coefs), m.p).select("id", "predicted", "actual")
+    for name, run, where in (("boosted_trees", _boosted, None),
+                             ("random_forest", _forests, lambda c: c.params["bootstrap"]),
+                             ("extra_trees", _forests, lambda c: not c.params["bootstrap"])):
+        data, _, cands, _, _ = run(spark, root, seed)
+        b = T.best(cands, where)
+        est = T.gbt(b.params) if name == "boosted_trees" else T.forest(b.params)
+        ref = T.refit(est, data)
+        rows.append((name, b.cv_mean, ref.train_r2, ref.test_r2, ref.test_rmse, ref.seconds,
+                     ", ".join(f"{k}={v}" for k, v in b.params.items())))
+        preds[name] = ref.test_predictions
+    top = max((r[3] for r in rows if r[3] is not None), default=None)
+    rows = [(*r, r[3] is not None and r[3] == top) for r in rows]
+    return rows, preds
+
+
+def model_leaderboard(spark: SparkSession, root: str, seed: int = S.DEFAULT_SEED) -> DataFrame:
+    """One row per model family with its best candidate's cross-validated,
+    train and test scores and fit time."""
+    rows, _ = _leaderboard(spark, root, seed)
+    return spark.createDataFrame(rows, "model string, cv_mean_r2 double, train_r2 double, test_r2 double, "
+                                       "test_rmse double, fit_seconds double, params string, best boolean")
+
+
+def ensemble_price(spark: SparkSession, root: str, seed: int = S.DEFAULT_SEED) -> DataFrame:
+    """Mean test prediction of the three best leaderboard models."""
+    rows, preds = _leaderboard(spark, root, seed)
+    ranked = sorted((r for r in rows if r[3] is not None), key=lambda r: (-r[3], r[0]))[:3]
+    parts = [preds[r[0]].select("id", "predicted", "actual") for r in ranked]
+    allp = parts[0]
+    for p_ in parts[1:]:
+        allp = allp.unionByName(p_)
+    return allp.groupBy("id").agg(F.avg("predicted").alias("predicted"), F.first("actual").alias("actual"))

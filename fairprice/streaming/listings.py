@@ -69,9 +69,12 @@ def first_arrivals(batch: DataFrame, seen_path: str, batch_id: int,
     return first.join(recent, "id", "left_anti")
 
 
-def _write(df: DataFrame, path: str, batch_id: int) -> None:
+def _write(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Idempotent per-batch write: the batch's own folder is replaced."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path}/batch_id={batch_id}")
 
 
 class ListingStream:
@@ -101,7 +104,8 @@ def ingest_batches(stream: ListingStream, out: str, retention: dt.timedelta = DE
             on_accepted(L.accepted(ingested), batch_id)
         # The seen ids go last: a batch that fails before this point is
         # replayed from scratch and still finds its ids unseen.
-        _write(winners.select("id", F.to_date("fetched_at").alias("day")), f"{out}/seen", batch_id)
+        _write(winners.select("id", F.to_date("fetched_at").alias("day")), f"{out}/seen", batch_id,
+               partition_by=["day"])
         ingested.unpersist()
         winners.unpersist()
     return run
