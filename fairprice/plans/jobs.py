@@ -658,7 +658,7 @@ def listing_stream_ingest(spark: SparkSession, root: str, source: str | None = N
     (a fresh one under the shared folder when omitted)."""
     ctx = Context(spark, root)
     out = out or run_dir(spark, "listing_stream")
-    source = source or f"{ctx.tables.root}/listing_docs.parquet"
+    source = source or ST.table_glob(ctx.tables.root, "listing_docs")
     stream = ST.ListingStream(ctx.cmap, ctx.tables.currency_aliases, ctx.base_rates)
     ST.run_stream(spark, source, ctx.tables.listing_docs.schema, out, f"{out}/_checkpoint",
                   ST.ingest_batches(stream, out), files_per_trigger)
@@ -673,7 +673,7 @@ def stream_detection(spark: SparkSession, root: str, source: str | None = None,
     each micro-batch writes its audit and undervalued rows idempotently."""
     ctx = Context(spark, root)
     out = out or run_dir(spark, "detection_stream")
-    source = source or f"{ctx.tables.root}/listing_docs.parquet"
+    source = source or ST.table_glob(ctx.tables.root, "listing_docs")
     caps_path = f"{out}/_slot_caps"
     write_table(ctx.slot_caps, caps_path, mode="overwrite")
     caps = spark.read.parquet(caps_path)

@@ -36,6 +36,14 @@ STREAM_COLUMNS = ["id", "seller", "category", "rarity", "amount_original", "curr
                   "rate", "amount_in_base"]
 
 
+def table_glob(root: str, name: str) -> str:
+    """A path that matches exactly the table ``<name>.parquet`` under
+    ``root``, written as a glob.  A file source needs a folder unless its
+    path is a glob; the glob works both for a single landed file and for a
+    folder of part files."""
+    return f"{root.rstrip('/')}/{name}.[p]arquet"
+
+
 def read_stream(spark: SparkSession, source: str, schema, files_per_trigger: int | None = None) -> DataFrame:
     """Listing documents as a stream, with their arrival position."""
     reader = spark.readStream.schema(schema)

@@ -68,3 +68,18 @@ def test_replayed_batch_does_not_duplicate(spark, tiny):
     # Running again over the same files reads nothing new.
     again = jobs.listing_stream_ingest(spark, tiny, source=src, out=out, files_per_trigger=1).count()
     assert first == again
+
+
+def test_detection_does_not_depend_on_batching(spark, tiny):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = os.path.join(work, "landed")
+    _land(tiny, src, 3)
+    one = jobs.stream_detection(spark, tiny, source=src, out=os.path.join(work, "one"))
+    many = jobs.stream_detection(spark, tiny, source=src, out=os.path.join(work, "many"),
+                                 files_per_trigger=1)
+    cols = ["id", "model_key", "fair_price", "current_price", "potential_profit", "discount_pct",
+            "undervalued"]
+    a = sorted(tuple(r) for r in one.select(*cols).collect())
+    b = sorted(tuple(r) for r in many.select(*cols).collect())
+    assert len(b) == len({r[0] for r in b})
+    assert a == b
