@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fairprice.functions import items as I
 from fairprice.functions.text import bool01
+from fairprice.operators.quantiles import histogram_quantiles
 from fairprice.sources.tables import small
 
 # Dictionary features that replace the property damage averages of the same
@@ -148,9 +149,10 @@ def raw_features(listings: DataFrame, stat_feats: dict[str, list[str]],
 def fit_slot_caps(features: DataFrame, quantile: float = SLOT_QUANTILE,
                   key: str = "category") -> DataFrame:
     """``(key, cap)``: the group's 95th percentile of explicit modifier
-    counts (a null key is its own group)."""
-    return features.groupBy(key).agg(
-        F.percentile("explicit_mod_count", F.lit(quantile)).alias("cap"))
+    counts (a null key is its own group).  Counts take few values, so the
+    exact percentile comes from a per-group histogram in one pass."""
+    caps = histogram_quantiles(features, [key], "explicit_mod_count", [quantile])
+    return caps.select(key, F.col("q")[0].alias("cap"))
 
 
 def apply_slot_caps(features: DataFrame, caps: DataFrame, key: str = "category") -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairprice.functions.text import plain_decimal_or_null
+from fairprice.operators.quantiles import exact_quantiles
+from fairprice.session import materialize
 from fairprice.sources.tables import small
 
 # Catalogue ids that are variants of a currency rather than a currency.
@@ -156,10 +158,12 @@ def exchange_quotes(offers: DataFrame) -> DataFrame:
                     item_amt.alias("volume")))
 
 
-def _percentiles(col: str, probs: list[float], exact: bool, accuracy: int):
+def _quantiles(df: DataFrame, col: str, probs: list[float], exact: bool, accuracy: int) -> DataFrame:
+    """``(pair..., q)``: per-pair quantiles of ``col``; exact ones never
+    hold a whole (possibly hot) pair in one task."""
     if exact:
-        return F.percentile(col, F.array(*[F.lit(p) for p in probs]))
-    return F.percentile_approx(col, probs, accuracy)
+        return exact_quantiles(df, PAIR, col, probs, accuracy)
+    return df.groupBy(*PAIR).agg(F.percentile_approx(col, probs, accuracy).alias("q"))
 
 
 def robust_rates(quotes: DataFrame, exact: bool = True,
@@ -173,34 +177,39 @@ def robust_rates(quotes: DataFrame, exact: bool = True,
     between p5 and p95 when n >= 5, and at least half of the survivors lie
     within one MAD of their median.
 
-    ``exact=False`` uses ``percentile_approx`` (rank error 1/accuracy) for
-    offer volumes where exact per-pair quantiles would not fit one task.
+    Every per-pair statistic is a grouped aggregate joined back by
+    broadcast (pairs are bounded by markets times currencies squared).
+    ``exact=False`` uses ``percentile_approx`` (rank error 1/accuracy)
+    instead of exact quantiles and saves their second pass.
     """
-    q = quotes.select(*PAIR, "price", "volume")
-    s1 = (q.groupBy(*PAIR)
-          .agg(F.count("*").alias("n"),
-               _percentiles("price", [TRIM_LOW, TRIM_HIGH], exact, accuracy)
-               .alias("b")))
+    spark = quotes.sparkSession
+    # Each filter step reads its input several times (counts, quantile
+    # passes, the filter itself); the inputs are written once so that every
+    # pass reads a stored table instead of re-deriving the quotes.
+    stage = (lambda df, name: materialize(df, spark, f"rates/{name}")) if exact else (lambda df, name: df)
+    q = stage(quotes.select(*PAIR, "price", "volume"), "quotes")
+    counts = q.groupBy(*PAIR).agg(F.count("*").alias("n"))
+    s1 = counts.join(_quantiles(q, "price", [TRIM_LOW, TRIM_HIGH], exact, accuracy)
+                     .withColumnRenamed("q", "b"), PAIR)
     lo, hi = F.col("b")[0], F.col("b")[1]
     filt = F.col("n") >= MIN_QUOTES_TO_FILTER if use_filter else F.lit(False)
     in_band = (~filt
                | ((F.col("price") >= lo - F.abs(lo) * BOUND_SLACK)
                   & (F.col("price") <= hi + F.abs(hi) * BOUND_SLACK)))
-    q1 = q.join(F.broadcast(s1), PAIR).where(in_band).select(*PAIR, "n", "price", "volume")
+    q1 = stage(q.join(small(s1), PAIR).where(in_band).select(*PAIR, "n", "price", "volume"), "trimmed")
 
-    median = (lambda c: F.median(c)) if exact else (
-        lambda c: F.percentile_approx(c, 0.5, accuracy))
-    s2 = q1.groupBy(*PAIR).agg(median("price").alias("m"))
-    q2 = q1.join(F.broadcast(s2), PAIR).withColumn("dev", F.abs(F.col("price") - F.col("m")))
-    s3 = q2.groupBy(*PAIR).agg(median("dev").alias("mad"))
+    s2 = _quantiles(q1, "price", [0.5], exact, accuracy).select(*PAIR, F.col("q")[0].alias("m"))
+    q2 = stage(q1.join(small(s2), PAIR).withColumn("dev", F.abs(F.col("price") - F.col("m"))), "centred")
+    s3 = _quantiles(q2, "dev", [0.5], exact, accuracy).select(*PAIR, F.col("q")[0].alias("mad"))
     z = F.abs(F.lit(MAD_Z_SCALE) * F.try_divide(F.col("price") - F.col("m"), F.col("mad")))
     keep = ~filt | (F.col("mad") == 0) | (z <= MAD_Z_MAX)
-    kept = q2.join(F.broadcast(s3), PAIR).where(keep)
-    return (kept.groupBy(*PAIR)
+    kept = stage(q2.join(small(s3), PAIR).where(keep).select(*PAIR, "n", "price", "volume"), "kept")
+    med = _quantiles(kept, "price", [0.5], exact, accuracy).select(*PAIR, F.col("q")[0].alias("median_price"))
+    vwap = (kept.groupBy(*PAIR)
             .agg((F.sum(F.col("price") * F.col("volume")) / F.sum("volume")).alias("rate"),
                  F.first("n").cast("int").alias("quote_count"),
-                 F.count("*").cast("int").alias("kept"),
-                 median("price").alias("median_price")))
+                 F.count("*").cast("int").alias("kept")))
+    return vwap.join(small(med), PAIR)
 
 
 def rate_snapshot(quotes: DataFrame, exact: bool = True,

@@ -34,3 +34,25 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     rank = (F.col("_offset") + (F.col("_mid") - first_mid) + 1).cast("int")
     return (sorted_df.join(F.broadcast(off), "_pid")
             .withColumn(name, rank).drop("_pid", "_mid", "_offset"))
+
+
+def sorted_quantiles(df: DataFrame, col: str, probs: list[float]) -> DataFrame:
+    """One row ``q``: exact quantiles of ``col`` (nulls ignored) at many
+    probabilities, interpolated at rank ``p * (n - 1)``.  One distributed
+    sort ranks the values; only the two order statistics around each
+    probability (at most ``2 * len(probs)`` values) reach the driver."""
+    import math
+    spark = df.sparkSession
+    vals = df.select(F.col(col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    ranked = global_rank(vals, [F.col("_v").asc()], "_r")
+    n = ranked.count()
+    if n == 0:
+        return spark.createDataFrame([(None,)], "q array<double>")
+    wanted = {}
+    for p in probs:
+        pos = p * (n - 1)
+        wanted[p] = (math.floor(pos) + 1, math.ceil(pos) + 1, pos - math.floor(pos))
+    ranks = sorted({r for lo, hi, _ in wanted.values() for r in (lo, hi)})
+    at = {r["_r"]: r["_v"] for r in ranked.where(F.col("_r").isin(ranks)).collect()}
+    q = [at[lo] + (at[hi] - at[lo]) * f for lo, hi, f in (wanted[p] for p in probs)]
+    return spark.createDataFrame([(q,)], "q array<double>")
