@@ -22,6 +22,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fairprice.operators.quantiles import exact_quantiles
+
 # Variance at or below this counts as constant.
 VAR_EPS = 1e-12
 # Standard deviations below this are replaced by 1 when scaling.
@@ -81,8 +83,9 @@ def coverage(df: DataFrame, features: list[str], price: str = "price") -> DataFr
         aggs += [F.count_if(nz).alias(f"nonzero__{f}"),
                  F.avg(F.when(nz, F.col(f))).alias(f"nonzero_mean__{f}")]
     aggs += [F.min(price).alias("_min"), F.max(price).alias("_max"),
-             F.avg(price).alias("_mean"), F.median(price).alias("_median")]
-    stats = df.agg(*aggs)
+             F.avg(price).alias("_mean")]
+    med = exact_quantiles(df, [], price, [0.5]).select(F.col("q")[0].alias("_median"), F.lit(0).alias("_k"))
+    stats = df.agg(*aggs).withColumn("_k", F.lit(0)).join(med, "_k", "left")
     feats = _long(stats, features, ["nonzero", "nonzero_mean"], ["_rows"]).select(
         "feature", F.col("_rows").alias("rows"), "nonzero", "nonzero_mean",
         *[F.lit(None).cast("double").alias(c) for c in ("min", "max", "mean", "median")])
@@ -106,10 +109,16 @@ def profile(df: DataFrame, columns: list[str]) -> DataFrame:
                  F.count_if(F.abs(c) == float("inf")).alias(f"infinite__{f}"),
                  F.stddev_pop(fin).alias(f"std_pop__{f}"),
                  F.avg(fin).alias(f"mean__{f}"), F.stddev_samp(fin).alias(f"std_samp__{f}"),
-                 F.min(fin).alias(f"min__{f}"), F.max(fin).alias(f"max__{f}"),
-                 F.median(fin).alias(f"median__{f}")]
-    fields = ["nulls", "infinite", "std_pop", "mean", "std_samp", "min", "max", "median"]
+                 F.min(fin).alias(f"min__{f}"), F.max(fin).alias(f"max__{f}")]
+    fields = ["nulls", "infinite", "std_pop", "mean", "std_samp", "min", "max"]
     out = _long(df.agg(*aggs), columns, fields)
+    # Medians of every column from one long (feature, value) table, so no
+    # column is buffered whole in one task.
+    cells = df.select(F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.when(_finite(F.col(f)), F.col(f).cast("double")).alias("v"))
+        for f in columns])).alias("e")).select("e.*")
+    med = exact_quantiles(cells, ["feature"], "v", [0.5]).select("feature", F.col("q")[0].alias("median"))
+    out = out.join(med, "feature", "left")
     return out.select("feature", "nulls", "infinite", "std_pop",
                       (F.col("std_pop") == 0).alias("zero_std"),
                       (F.col("std_pop") < 0.01).alias("low_std"),

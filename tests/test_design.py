@@ -80,3 +80,12 @@ def test_onehot_baselines(spark):
     fams = DS.onehot_families(df.columns, ["r_", "c_"])
     got = {r["family"]: (r["action"], r["dropped"]) for r in DS.onehot_baselines(df, fams, {"r_": "r_b"}).collect()}
     assert got == {"r_": ("drop_baseline", "r_b"), "c_": ("warn", None)}
+
+
+def test_profile_and_coverage_medians(spark):
+    df = _df(spark, {"a": [1, 2, 3, 4], "b": [0, 0, 5, 7], "price": [1, 3, 2, 10]})
+    prof = {r["feature"]: r["median"] for r in DS.profile(df, ["a", "b"]).collect()}
+    assert prof == {"a": 2.5, "b": 2.5}
+    cov = {r["feature"]: r for r in DS.coverage(df, ["a", "b"]).collect()}
+    assert cov["price"]["median"] == 2.5 and cov["b"]["nonzero"] == 2
+    assert cov["a"]["median"] is None
