@@ -5,10 +5,12 @@ rarities are taken in a fixed order; each stratum looks at its ``2 * cap``
 cheapest listings and takes the first ``cap`` whose id was not already taken
 in that (league, category).
 
-The look-at step is one window with a per-group limit: Spark pushes the
-``row_number <= 2 * cap`` limit below the shuffle (``WindowGroupLimit``), so
-a hot category ships at most ``2 * cap`` rows per map partition.  The
-rarity-ordered de-duplication then runs on that bounded candidate set.
+The look-at step is a two-level top-k with per-group limits: Spark pushes
+each ``row_number <= 2 * cap`` limit below its shuffle
+(``WindowGroupLimit``); the first level ranks id-hash slices of a stratum,
+so a hot category is spread over many tasks, and the second level ranks at
+most ``slices * 2 * cap`` rows.  The rarity-ordered de-duplication then
+runs on that bounded candidate set.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from fairprice.functions.text import slug
 from fairprice.operators.listings import RARITIES
 
 DEFAULT_CAP = 5000
+# Id-hash slices of the first top-k level.
+SLICES = 64
 GROUP = ["league", "category"]
 STRATUM = ["league", "category", "rarity"]
 
@@ -30,8 +34,16 @@ def candidates(listings: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
             .select("id", "league", "category", F.lower("rarity").alias("rarity"),
                     "amount_in_base")
             .where(F.col("rarity").isin(*RARITIES)))
-    w = Window.partitionBy(*STRATUM).orderBy(F.col("amount_in_base").asc(), F.col("id").asc())
-    return rows.withColumn("look", F.row_number().over(w)).where(F.col("look") <= 2 * cap)
+    order = [F.col("amount_in_base").asc(), F.col("id").asc()]
+    # Two-level top-k: the cheapest rows of a stratum are among the cheapest
+    # rows of its id-hash slices, so a hot stratum is first cut down in
+    # SLICES tasks and the final ranking sees at most SLICES * 2 * cap rows.
+    slice_ = F.pmod(F.xxhash64("id"), F.lit(SLICES))
+    w1 = Window.partitionBy(*STRATUM, "_slice").orderBy(*order)
+    first = (rows.withColumn("_slice", slice_).withColumn("_r", F.row_number().over(w1))
+             .where(F.col("_r") <= 2 * cap).drop("_r", "_slice"))
+    w = Window.partitionBy(*STRATUM).orderBy(*order)
+    return first.withColumn("look", F.row_number().over(w)).where(F.col("look") <= 2 * cap)
 
 
 def collect(listings: DataFrame, cap: int = DEFAULT_CAP) -> tuple[DataFrame, DataFrame]:
