@@ -58,6 +58,8 @@ RIDGE_ALPHAS = list(np.logspace(-6, 1, 18))
 EN_ALPHAS = list(np.logspace(-6, -2, 10))
 EN_RATIOS = [0.05, 0.15, 0.3, 0.5, 0.7, 0.85, 0.95]
 FAMILIES = ("huber", "fixed")
+# Trial multiples of the current scale evaluated in each reweighting pass.
+SCALE_GRID = [0.6, 0.8, 1.0, 1.25, 1.6]
 
 
 # --------------------------------------------------------------------------
@@ -99,9 +101,9 @@ def _partial_grams(keys: list[str], k: int):
                 y = g["y"].to_numpy(dtype=float)
                 w = g["w"].to_numpy(dtype=float)
                 aw = a * w[:, None]
+                msum = np.stack(g["m"].to_numpy()).sum(axis=0)
                 sums = np.concatenate([(a.T @ aw).ravel(), aw.T @ y,
-                                       [float(w @ (y * y)), float(w.sum()), float(len(g)),
-                                        float(g["m"].to_numpy(dtype=float).sum())]])
+                                       [float(w @ (y * y)), float(w.sum()), float(len(g))], msum])
                 key = key if isinstance(key, tuple) else (key,)
                 yield pd.DataFrame({**{c: [v] for c, v in zip(keys, key)}, "s": [sums]})
     return run
@@ -127,14 +129,14 @@ class Gram:
     yy: float
     sw: float
     n: float
-    m: float = 0.0
+    m: np.ndarray | None = None
 
     @staticmethod
     def from_sums(v: np.ndarray, k: int) -> "Gram":
         g = v[:k * k].reshape(k, k)
         c = v[k * k:k * k + k]
         rest = v[k * k + k:]
-        return Gram(k, g, c, float(rest[0]), float(rest[1]), float(rest[2]), float(rest[3]))
+        return Gram(k, g, c, float(rest[0]), float(rest[1]), float(rest[2]), np.array(rest[3:]))
 
     def sub(self, idx: list[int]) -> "Gram":
         return Gram(len(idx), self.g[np.ix_(idx, idx)], self.c[idx], self.yy, self.sw, self.n, self.m)
@@ -170,7 +172,7 @@ def unweighted_grams(design: DataFrame, p: int, segment: str = "segment") -> dic
                     F.when(F.col("split") == "train", F.array(F.col("fold") + HOLDOUT_BASE))
                     .otherwise(F.array(F.lit(TEST_KEY))))
     rows = design.select(segment, F.explode(keys).alias("key"), "x", "y",
-                         F.lit(1.0).alias("w"), F.lit(0.0).alias("m"))
+                         F.lit(1.0).alias("w"), F.array(F.lit(0.0)).alias("m"))
     sums = _grams(rows, [segment, "key"], p + 1)
     return {(seg, int(key)): Gram.from_sums(v, p + 1) for (seg, key), v in sums.items()}
 
@@ -193,16 +195,37 @@ def weighted_grams(design: DataFrame, coefs: DataFrame, p: int, epsilon: float =
                 .select(segment, "fit", "family", "x", "y",
                         F.when(F.col("r") <= F.col("t"), F.lit(1.0))
                         .otherwise(F.col("t") / F.col("r")).alias("w"),
-                        F.least(F.col("r") * F.col("r"), F.col("t") * F.col("t")).alias("m")))
+                        F.array(*[F.least(F.col("r") * F.col("r"), F.pow(F.col("t") * g, 2))
+                                  for g in SCALE_GRID]).alias("m")))
     sums = _grams(weighted, [segment, "fit", "family"], p + 1)
-    grams, scales = {}, {}
-    for (seg, fit, fam), v in sums.items():
-        g = Gram.from_sums(v, p + 1)
-        grams[(seg, int(fit), fam)] = g
-        scales[(seg, int(fit), fam)] = max(float(np.sqrt(g.m / g.n)) if g.n else SCALE_FLOOR, SCALE_FLOOR)
+    grams = {(seg, int(fit), fam): Gram.from_sums(v, p + 1) for (seg, fit, fam), v in sums.items()}
+    old_scale = {(r[segment], int(r["fit"]), r["family"]): r["scale"]
+                 for r in coefs.select(segment, "fit", "family", "scale").collect()}
+    scales = {key: solve_scale(g, old_scale.get(key, 1.0)) for key, g in grams.items()}
     return grams, scales
 
 
+def solve_scale(g: Gram, old: float) -> float:
+    """Scale of the scaled Huber objective at the current residuals.
+
+    The pass summed ``S_j = sum(min(r^2, (eps * old * grid_j)^2))`` at a
+    few trial scales; the scale solves ``S(s) / n = s^2``.  A sign change of
+    ``sqrt(S_j / n) - s_j`` between two trial scales is interpolated;
+    otherwise one fixed-point step from the nearest trial scale is taken."""
+    if not g.n or g.m is None or len(g.m) != len(SCALE_GRID):
+        return SCALE_FLOOR
+    trial = np.array(SCALE_GRID) * old
+    h = np.sqrt(np.maximum(g.m, 0.0) / g.n) - trial
+    for j in range(len(trial) - 1):
+        if h[j] >= 0 >= h[j + 1]:
+            if h[j] == h[j + 1]:
+                return max(float(trial[j]), SCALE_FLOOR)
+            s_ = trial[j] + (trial[j + 1] - trial[j]) * h[j] / (h[j] - h[j + 1])
+            return max(float(s_), SCALE_FLOOR)
+    edge = 0 if h[0] < 0 else len(trial) - 1
+    return max(float(np.sqrt(max(g.m[edge], 0.0) / g.n)), SCALE_FLOOR)
+
+
 # --------------------------------------------------------------------------
 # Solvers on Gram matrices
 # --------------------------------------------------------------------------
