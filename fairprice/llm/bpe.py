@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType
 
 from fairprice.llm.arrow import pieces
 
@@ -148,7 +149,7 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(WordBpe(file.read()))
     docs = docs.drop("token_ids", "decoded")
     kept = [c for c in docs.columns if c != "text"]
-    schema = docs.select(*kept).schema.add("token_ids", "array<int>").add("decoded", "string")
+    schema = docs.select(*kept).schema.add("token_ids", ArrayType(IntegerType())).add("decoded", "string")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = shared.value

@@ -92,8 +92,11 @@ def measure(docs: DataFrame, run: int = 5) -> DataFrame:
         "n_lines": F.size(lines),
         "n_stop_words": F.size(F.filter(words, lambda w: w.isin(*sorted(stop)))),
     }
-    return ranked.select(*docs.columns, F.struct(
-        *[found[name].cast("long").alias(name) for name in MEASURES]).alias("measures"))
+    measures = F.struct(*[found[name].cast("long").alias(name) for name in MEASURES])
+    # A filter on the measures would be pushed below these steps, and would
+    # work out every word list again for each word.  The row id, which is never
+    # negative, is not deterministic and so keeps filters above.
+    return ranked.select(*docs.columns, F.when(F.monotonically_increasing_id() >= 0, measures).alias("measures"))
 
 
 def base_failed(measures: str = "measures") -> Column:

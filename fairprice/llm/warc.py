@@ -171,7 +171,7 @@ def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z"
 def _members(stream) -> Iterator[bytes]:
     """Records of an archive, each a gzip member."""
     unpack, parts, data = zlib.decompressobj(31), [], b""
-    while data or (data := stream.read(1 << 20)):
+    while data or (data := stream.read(1 << 16)):
         parts.append(unpack.decompress(data))
         data = unpack.unused_data if unpack.eof else b""
         if unpack.eof:
