@@ -81,7 +81,7 @@ def canonical_turns(rows: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> C
 
 
 def escape(text: Column) -> Column:
-    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\\\|")
+    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
 
 
 def unescape(text: Column) -> Column:
