@@ -311,7 +311,7 @@ def onehot(df: DataFrame, columns: list[str]) -> tuple[DataFrame, dict[str, list
     """Add ``<column>_<value>`` 0/1 columns for each lower-cased value of
     each column and return the families.  Levels are a bounded dimension
     (rarities, categories); the distinct values are fetched once and
-    checked against a bound.  A null value sets no column of its family."""
+    checked against a bound.  A null value leaves all columns of its family at 0."""
     families: dict[str, list[str]] = {}
     out = df
     for c in columns:
@@ -324,7 +324,7 @@ def onehot(df: DataFrame, columns: list[str]) -> tuple[DataFrame, dict[str, list
         for v in values:
             name = f"{c}_{re.sub(r'[^a-z0-9]+', '_', v).strip('_')}"
             names.append(name)
-            out = out.withColumn(name, (F.lower(F.col(c)) == v).cast("double"))
+            out = out.withColumn(name, F.coalesce(F.lower(F.col(c)) == v, F.lit(False)).cast("double"))
         families[f"{c}_"] = sorted(names)
     return out, families
 

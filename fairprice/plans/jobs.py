@@ -133,8 +133,10 @@ def training_set_collect(spark: SparkSession, root: str, cap: int = C.DEFAULT_CA
 
 def training_manifest(spark: SparkSession, root: str, cap: int = C.DEFAULT_CAP) -> DataFrame:
     ctx = Context(spark, root)
+    out = run_dir(spark, "training_sets")
     taken, _ = C.collect(ctx.listings, cap)
-    return C.manifest(taken, run_dir(spark, "training_sets"))
+    C.write_training_sets(taken, out)
+    return C.manifest(spark.read.parquet(f"{out}/by_stratum"), out)
 
 
 def collection_audit(spark: SparkSession, root: str, cap: int = C.DEFAULT_CAP) -> DataFrame:
@@ -624,12 +626,14 @@ def segment_model_training(spark: SparkSession, root: str, seed: int = S.DEFAULT
     winners = {r[0]: r[1] for r in compare if r[-1]}
     scal = {(r["segment"], r["feature"]): (r["mean"], r["std"]) for r in m.scaler.collect()}
     registry = []
-    for seg in m.segments:
+    named = {r["segment"] for r in segs.select("segment").distinct().collect()}
+    for seg in sorted(named | set(m.segments)):
         key = "craftables_model" if seg == "craftables" else f"{seg[len('unique_'):]}_model"
         kind = winners.get(seg)
         spec = m.refits(kind).get(seg) if kind else None
         if spec is None or spec.error is not None:
-            reason = spec.error if spec is not None else "no candidate could be scored"
+            reason = (spec.error if spec is not None else "no candidate could be scored"
+                      if seg in m.segments else "no training rows")
             registry.append((key, None, None, None, None, L.BASE_CURRENCY, f"failed: {reason}"))
             continue
         registry.append((key, S.INTERCEPT, float(spec.beta[0]), None, None, L.BASE_CURRENCY, "ok"))
@@ -674,12 +678,12 @@ def stream_detection(spark: SparkSession, root: str, source: str | None = None,
     ctx = Context(spark, root)
     out = out or run_dir(spark, "detection_stream")
     source = source or ST.table_glob(ctx.tables.root, "listing_docs")
-    caps_path = f"{out}/_slot_caps"
-    write_table(ctx.slot_caps, caps_path, mode="overwrite")
-    caps = spark.read.parquet(caps_path)
-    detector = ST.DetectionStream(ctx.stat_feats, ctx.tables.unique_bases, caps, ctx.models,
-                                  ctx.model_keys, ctx.base_rates, threshold=threshold)
-    stream = ST.ListingStream(ctx.cmap, ctx.tables.currency_aliases, ctx.base_rates)
+    caps, models, rates = (
+        spark.read.parquet(write_table(table, f"{out}/{name}", mode="overwrite"))
+        for name, table in (("_slot_caps", ctx.slot_caps), ("_models", ctx.models), ("_rates", ctx.base_rates)))
+    detector = ST.DetectionStream(ctx.stat_feats, ctx.tables.unique_bases, caps, models,
+                                  ctx.model_keys, rates, threshold=threshold)
+    stream = ST.ListingStream(ctx.cmap, ctx.tables.currency_aliases, rates)
     handler = ST.ingest_batches(stream, out, on_accepted=ST.detection_outputs(detector, out))
     ST.run_stream(spark, source, ctx.tables.listing_docs.schema, out, f"{out}/_checkpoint",
                   handler, files_per_trigger)
