@@ -1,42 +1,29 @@
-"""Robust (Huber) linear log-price models per segment, fitted on Spark.
-
-Every data pass is one grouped aggregation.  Rows of the design table are
-expanded into the *fits* they belong to: a training row of fold ``g``
-belongs to the four cross-validation fits ``f != g`` and to the full
-training fit; each (segment, fit, family) then sums its weighted Gram
-matrix ``A'WA`` (``A`` = intercept plus z-scored features), ``A'Wy``,
-``y'Wy`` and the weight total.  Spark combines those sums map-side, so a
-hot segment costs no more shuffle than a small one, and only the
-``(p + 1) x (p + 1)`` matrices reach the driver.
-
-On the driver:
-
-* iteratively reweighted least squares turns the Grams into Huber fits;
-  the weights of the next pass come from each fit's coefficients, which are
-  broadcast back as a small table;
-* penalised candidates (ridge, elastic net) are solved from the weighted
-  Gram of their fit, elastic net by coordinate descent;
-* cross-validated R-squared of any candidate comes from the unweighted Gram
-  of its held-out fold: ``SSE = y'y - 2 b'A'y + b'A'Ab``, so scoring many
-  candidates needs no further pass.
-
-Two Huber variants are fitted.  ``huber`` scales its threshold by a
-residual scale fitted jointly with the coefficients (the scaled Huber
-objective, whose scale solves ``scale^2 = sum(min(r^2, (eps scale)^2)) / n``
-and is a plain sum, so it rides along in the Gram pass); ``fixed`` uses the
-threshold as an absolute log-price distance, as the elastic-net search does.
-
-The Gram sums of one partition are computed with NumPy matrix products
-inside ``mapInPandas`` (a (p + 1)-square Gram has too many entries for
-generated code), and Spark adds the per-partition partials by key.  Penalised searches reuse the converged
-weights of their family's unpenalised fit (one reweighting step); the
-selected candidate is then refitted with full reweighting under its
-penalty.
+"""Robust (Huber) linear models of log prices per segment, fitted on Spark.
+
+A *fit* is a set of training rows: fits 0 to 4 leave out one fold, the full
+fit takes all.  Two things are summed over the rows:
+
+* once, the Gram matrix ``A'A`` and ``A'y`` of each fold (``A`` = intercept
+  plus z-scored features).  Sums of folds give those of every fit, and the
+  R-squared of any coefficients on a held-out fold, without another pass;
+* in each pass, ``A' clip(y - A b)`` for the coefficients ``b`` of every
+  candidate that still moves, a short vector each.
+
+A task adds up its own rows in NumPy and Spark adds the tasks' sums, so a hot
+segment costs no more shuffle than a small one.  The step to the next
+coefficients is solved from those sums on the driver.
+
+Two Huber variants are fitted.  ``huber`` scales its threshold by a residual
+scale fitted jointly with the coefficients (it solves
+``scale^2 = sum(min(r^2, (eps scale)^2)) / n``, from sums of the same pass);
+``fixed`` takes the threshold as a distance in log price, as the elastic-net
+search does.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import logging
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -46,19 +33,22 @@ from pyspark.sql import functions as F
 
 from fairprice.sources.tables import small
 
+log = logging.getLogger(__name__)
+
 EPSILON = 1.35
 SCALE_FLOOR = 1e-6
 N_FOLDS = 5
 FULL_FIT = N_FOLDS          # fit id of the fit on all training rows
 HOLDOUT_BASE = 10           # key 10 + g: unweighted Gram of training fold g
 TEST_KEY = 20               # key of the unweighted Gram of test rows
-MAX_ITER = 25
-TOL = 1e-5
+MAX_PASSES = 100
+TOL = 1e-5            # change of predictions, in log price
+LOT_BYTES = 64 << 20  # coefficients sent to the tasks at once
 RIDGE_ALPHAS = list(np.logspace(-6, 1, 18))
 EN_ALPHAS = list(np.logspace(-6, -2, 10))
 EN_RATIOS = [0.05, 0.15, 0.3, 0.5, 0.7, 0.85, 0.95]
-FAMILIES = ("huber", "fixed")
-# Trial multiples of the current scale evaluated in each reweighting pass.
+FAMILY = {"ridge": "huber", "elasticnet": "fixed"}
+# Trial multiples of the current scale summed in each pass.
 SCALE_GRID = [0.6, 0.8, 1.0, 1.25, 1.6]
 
 
@@ -84,62 +74,25 @@ def _predict(x: Column, beta: Column, p: int) -> Column:
     return sum((x[i] * beta[i + 1] for i in range(p)), beta[0])
 
 
-def _partial_grams(keys: list[str], k: int):
-    """``mapInPandas`` step: per partition and key, the flattened sums
-    ``[A'WA (k x k), A'Wy, y'Wy, sum w, n, sum m]`` where ``A`` is the
-    intercept plus ``x`` and ``m`` a per-row quantity summed alongside
-    (the clipped squared residual of the scale update)."""
-    import pandas as pd
-
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            for key, g in pdf.groupby(keys, sort=False, dropna=False):
-                x = np.stack(g["x"].to_numpy()) if len(g) else np.zeros((0, k - 1))
-                a = np.hstack([np.ones((len(g), 1)), x])
-                y = g["y"].to_numpy(dtype=float)
-                w = g["w"].to_numpy(dtype=float)
-                aw = a * w[:, None]
-                msum = np.stack(g["m"].to_numpy()).sum(axis=0)
-                sums = np.concatenate([(a.T @ aw).ravel(), aw.T @ y,
-                                       [float(w @ (y * y)), float(w.sum()), float(len(g))], msum])
-                key = key if isinstance(key, tuple) else (key,)
-                yield pd.DataFrame({**{c: [v] for c, v in zip(keys, key)}, "s": [sums]})
-    return run
-
-
-def _grams(rows: DataFrame, keys: list[str], k: int) -> dict:
-    """Sum per key the Grams of ``rows(keys..., x, y, w, m)``: partial sums
-    per partition in NumPy, then one small grouped sum in Spark."""
-    from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
-    fields = [rows.schema[c] for c in keys] + [StructField("s", ArrayType(DoubleType()))]
-    partial = rows.select(*keys, "x", "y", "w", "m").mapInPandas(
-        _partial_grams(keys, k), StructType(fields))
-    out = (partial.groupBy(*keys).agg(Summarizer.sum(array_to_vector("s")).alias("s"))
-           .select(*keys, vector_to_array("s").alias("s")).collect())
-    return {tuple(r[c] for c in keys): np.array(r["s"]) for r in out}
-
+# --------------------------------------------------------------------------
+# Sums over rows
+# --------------------------------------------------------------------------
 
 @dataclass
 class Gram:
+    """Sums over ``n`` rows of ``A`` (intercept and features) and ``y``:
+    ``g = A'A``, ``c = A'y`` and ``yy = y'y``."""
     k: int
     g: np.ndarray
     c: np.ndarray
     yy: float
-    sw: float
     n: float
-    m: np.ndarray | None = None
-
-    @staticmethod
-    def from_sums(v: np.ndarray, k: int) -> "Gram":
-        g = v[:k * k].reshape(k, k)
-        c = v[k * k:k * k + k]
-        rest = v[k * k + k:]
-        return Gram(k, g, c, float(rest[0]), float(rest[1]), float(rest[2]), np.array(rest[3:]))
 
     def sub(self, idx: list[int]) -> "Gram":
-        return Gram(len(idx), self.g[np.ix_(idx, idx)], self.c[idx], self.yy, self.sw, self.n, self.m)
+        return Gram(len(idx), self.g[np.ix_(idx, idx)], self.c[idx], self.yy, self.n)
+
+    def __add__(self, other: "Gram") -> "Gram":
+        return Gram(self.k, self.g + other.g, self.c + other.c, self.yy + other.yy, self.n + other.n)
 
     def sse(self, b: np.ndarray) -> float:
         return float(self.yy - 2.0 * b @ self.c + b @ self.g @ b)
@@ -157,77 +110,58 @@ class Gram:
         return 1.0 - self.sse(b) / sst
 
 
-def fit_keys(split: Column, fold: Column) -> Column:
-    """Fit ids a row takes part in: training rows join every
-    cross-validation fit that does not hold out their fold, and the full
-    fit; test rows join none."""
-    train_fits = F.filter(F.array(*[F.lit(i) for i in range(N_FOLDS + 1)]), lambda f: f != fold)
-    return F.when(split == "train", train_fits).otherwise(F.array().cast("array<int>"))
-
-
-def unweighted_grams(design: DataFrame, p: int, segment: str = "segment") -> dict:
-    """Unweighted Grams per (segment, key): training fits, each training
-    fold (``10 + fold``) and the test rows (``20``)."""
-    keys = F.concat(fit_keys(F.col("split"), F.col("fold")),
-                    F.when(F.col("split") == "train", F.array(F.col("fold") + HOLDOUT_BASE))
-                    .otherwise(F.array(F.lit(TEST_KEY))))
-    rows = design.select(segment, F.explode(keys).alias("key"), "x", "y",
-                         F.lit(1.0).alias("w"), F.array(F.lit(0.0)).alias("m"))
-    sums = _grams(rows, [segment, "key"], p + 1)
-    return {(seg, int(key)): Gram.from_sums(v, p + 1) for (seg, key), v in sums.items()}
-
-
-def weighted_grams(design: DataFrame, coefs: DataFrame, p: int, epsilon: float = EPSILON,
-                   segment: str = "segment") -> tuple[dict, dict]:
-    """Weighted Grams per (segment, fit, family) for the coefficient table
-    ``coefs(segment, fit, family, beta array<double>, scale double)``, and
-    the updated residual scale of each fit.
-
-    Huber weight of a row: 1 inside ``t = epsilon * scale`` of the fit,
-    else ``t / |r|``.  The scale update is the fixed point of the scaled
-    Huber objective, ``scale^2 = sum(min(r^2, t^2)) / n``."""
-    rows = design.where(F.col("split") == "train").select(
-        segment, F.explode(fit_keys(F.col("split"), F.col("fold"))).alias("fit"), "x", "y")
-    j = rows.join(coefs, [segment, "fit"])
-    r = F.abs(F.col("y") - _predict(F.col("x"), F.col("beta"), p))
-    t = F.lit(epsilon) * F.col("scale")
-    weighted = (j.select(segment, "fit", "family", "x", "y", r.alias("r"), t.alias("t"))
-                .select(segment, "fit", "family", "x", "y",
-                        F.when(F.col("r") <= F.col("t"), F.lit(1.0))
-                        .otherwise(F.col("t") / F.col("r")).alias("w"),
-                        F.array(*[F.least(F.col("r") * F.col("r"), F.pow(F.col("t") * g, 2))
-                                  for g in SCALE_GRID]).alias("m")))
-    sums = _grams(weighted, [segment, "fit", "family"], p + 1)
-    grams = {(seg, int(fit), fam): Gram.from_sums(v, p + 1) for (seg, fit, fam), v in sums.items()}
-    old_scale = {(r[segment], int(r["fit"]), r["family"]): r["scale"]
-                 for r in coefs.select(segment, "fit", "family", "scale").collect()}
-    scales = {key: solve_scale(g, old_scale.get(key, 1.0)) for key, g in grams.items()}
-    return grams, scales
-
-
-def solve_scale(g: Gram, old: float) -> float:
-    """Scale of the scaled Huber objective at the current residuals.
-
-    The pass summed ``S_j = sum(min(r^2, (eps * old * grid_j)^2))`` at a
-    few trial scales; the scale solves ``S(s) / n = s^2``.  A sign change of
-    ``sqrt(S_j / n) - s_j`` between two trial scales is interpolated;
-    otherwise one fixed-point step from the nearest trial scale is taken."""
-    if not g.n or g.m is None or len(g.m) != len(SCALE_GRID):
-        return SCALE_FLOOR
-    trial = np.array(SCALE_GRID) * old
-    h = np.sqrt(np.maximum(g.m, 0.0) / g.n) - trial
-    for j in range(len(trial) - 1):
-        if h[j] >= 0 >= h[j + 1]:
-            if h[j] == h[j + 1]:
-                return max(float(trial[j]), SCALE_FLOOR)
-            s_ = trial[j] + (trial[j + 1] - trial[j]) * h[j] / (h[j] - h[j + 1])
-            return max(float(s_), SCALE_FLOOR)
-    edge = 0 if h[0] < 0 else len(trial) - 1
-    return max(float(np.sqrt(max(g.m[edge], 0.0) / g.n)), SCALE_FLOOR)
+def _matrix(rows) -> np.ndarray:
+    return np.hstack([np.ones((len(rows), 1)), np.stack(rows["x"].to_numpy())])
+
+
+def _summed(rows: DataFrame, sums_of) -> dict[tuple[str, int], np.ndarray]:
+    """Add up ``sums_of(segment, rows)``, pairs of a key and an array, over
+    all rows: in NumPy inside a task, then by segment and key in Spark."""
+    def run(batches):
+        import pandas as pd
+        sums: dict = {}
+        for pdf in batches:
+            for segment, part in pdf.groupby("segment", sort=False):
+                for key, found in sums_of(segment, part):
+                    at = (segment, key)
+                    sums[at] = sums[at] + found if at in sums else found
+        for (segment, key), found in sums.items():
+            yield pd.DataFrame({"segment": [segment], "key": [key], "s": [found.ravel()]})
+
+    partial = (rows.select("segment", "split", "fold", "x", "y")
+               .mapInPandas(run, "segment string, key int, s array<double>"))
+    out = (partial.groupBy("segment", "key").agg(Summarizer.sum(array_to_vector("s")).alias("s"))
+           .select("segment", "key", vector_to_array("s").alias("s")).collect())
+    return {(r["segment"], r["key"]): np.array(r["s"]) for r in out}
+
+
+def base_grams(design: DataFrame, p: int) -> dict[tuple[str, int], Gram]:
+    """Grams per segment of each training fold (``10 + fold``), of the test
+    rows (``20``) and of the training rows of each fit, which are sums of
+    folds.  Every row is sent to Python once."""
+    k = p + 1
+
+    def sums_of(_, rows):
+        keys = np.where(rows["split"] == "train", rows["fold"].fillna(0) + HOLDOUT_BASE, TEST_KEY)
+        a, y = _matrix(rows), rows["y"].to_numpy(dtype=float)
+        for key in np.unique(keys):
+            own = keys == key
+            yield int(key), np.concatenate([(a[own].T @ a[own]).ravel(), a[own].T @ y[own],
+                                            [float(y[own] @ y[own]), float(own.sum())]])
+
+    base = {at: Gram(k, v[:k * k].reshape(k, k), v[k * k:-2], float(v[-2]), float(v[-1]))
+            for at, v in _summed(design, sums_of).items()}
+    for segment in {s for s, _ in base}:
+        for fit in range(N_FOLDS + 1):
+            folds = [base[(segment, HOLDOUT_BASE + g)] for g in range(N_FOLDS)
+                     if g != fit and (segment, HOLDOUT_BASE + g) in base]
+            if folds:
+                base[(segment, fit)] = sum(folds[1:], folds[0])
+    return base
 
 
 # --------------------------------------------------------------------------
-# Solvers on Gram matrices
+# Huber fits
 # --------------------------------------------------------------------------
 
 @dataclass
@@ -235,53 +169,24 @@ class Penalty:
     """The penalty of a candidate.
 
     ``per_row`` (elastic net): ``alpha * ((1 - l1) / 2 |b|^2 + l1 |b|_1)``
-    added to the mean Huber loss ``sum(w r^2) / (2 n)``.  Otherwise
-    (ridge on the scaled Huber objective ``sum(w r^2) / scale``):
-    ``alpha |b|^2``, so the normal equations gain ``alpha * scale`` on the
-    diagonal."""
+    added to the mean Huber loss.  Otherwise (ridge on the scaled Huber
+    objective): ``alpha |b|^2``, so the normal equations gain
+    ``alpha * scale`` on the diagonal."""
     alpha: float = 0.0
     l1_ratio: float = 0.0
     per_row: bool = False
 
 
-def solve(gram: Gram, active: list[int], pen: Penalty, scale: float = 1.0,
-          init: np.ndarray | None = None) -> np.ndarray:
-    """Penalised weighted least squares on the active features (index 0,
-    the intercept, is always active and never penalised).  Returns the full
-    coefficient vector (inactive entries 0)."""
-    k = gram.k
-    idx = [0] + [i for i in active if i != 0]
-    sub = gram.sub(idx)
-    b = np.zeros(k)
-    if sub.sw <= 0:
-        raise ValueError("no weight in fit")
-    if pen.alpha == 0 or pen.l1_ratio == 0:
-        if pen.per_row:
-            lam = pen.alpha * (1.0 - pen.l1_ratio) * sub.n
-        else:
-            lam = pen.alpha * scale
-        reg = np.eye(len(idx)) * lam
-        reg[0, 0] = 0.0
-        sol = np.linalg.lstsq(sub.g + reg, sub.c, rcond=1e-12)[0]
-    else:
-        start = None if init is None else init[idx]
-        # Inside reweighting the start is the previous solution, and the
-        # outer loop keeps iterating, so fewer inner steps are needed.
-        sol = elastic_net_batch(sub, np.array([pen.alpha]), np.array([pen.l1_ratio]), init=start,
-                                max_iter=1000 if start is None else 200)[:, 0]
-    b[idx] = sol
-    return b
-
-
 def elastic_net_batch(sub: Gram, alphas: np.ndarray, ratios: np.ndarray,
                       max_iter: int = 1000, tol: float = 1e-8,
-                      init: np.ndarray | None = None) -> np.ndarray:
+                      init: np.ndarray | None = None, targets: np.ndarray | None = None) -> np.ndarray:
     """Elastic net for many penalties on one Gram matrix at once: minimise
     ``(b'Gb - 2 b'c) / (2 n) + alpha ((1 - l1) / 2 |b|^2 + l1 |b|_1)`` with
     an unpenalised intercept (row 0), by accelerated proximal gradient
-    (FISTA).  Returns one coefficient column per penalty."""
+    (FISTA).  ``targets`` gives each penalty its own ``c``.  Returns one
+    coefficient column per penalty."""
     k = sub.k
-    g, c = sub.g / sub.n, sub.c / sub.n
+    g, c = sub.g / sub.n, (sub.c[:, None] if targets is None else targets) / sub.n
     l2 = alphas * (1.0 - ratios)
     l1 = alphas * ratios
     lip = float(np.linalg.eigvalsh(g)[-1]) + float(l2.max(initial=0.0))
@@ -293,7 +198,7 @@ def elastic_net_batch(sub: Gram, alphas: np.ndarray, ratios: np.ndarray,
     b = np.zeros((k, len(alphas))) if init is None else np.array(init, dtype=float).reshape(k, -1).copy()
     z, t = b.copy(), 1.0
     for _ in range(max_iter):
-        grad = g @ z - c[:, None] + mask * (l2[None, :] * z)
+        grad = g @ z - c + mask * (l2[None, :] * z)
         u = z - step * grad
         thr = step * l1[None, :] * mask
         new = np.sign(u) * np.maximum(np.abs(u) - thr, 0.0)
@@ -306,146 +211,152 @@ def elastic_net_batch(sub: Gram, alphas: np.ndarray, ratios: np.ndarray,
     return b
 
 
-# --------------------------------------------------------------------------
-# Iteratively reweighted fits
-# --------------------------------------------------------------------------
+def solve_scale(clipped: np.ndarray, old: np.ndarray, n: float) -> np.ndarray:
+    """Scales of the scaled Huber objective at the current residuals.
+
+    ``clipped[j]`` is ``sum(min(r^2, (eps * old * SCALE_GRID[j])^2))``, a
+    column for each fit; the scale solves ``S(s) / n = s^2``.  A sign change
+    of ``sqrt(S / n) - s`` between two trial scales is interpolated;
+    otherwise one fixed-point step from the nearest trial scale is taken."""
+    trial = np.array(SCALE_GRID)[:, None] * old
+    root = np.sqrt(np.maximum(clipped, 0.0) / n)
+    h = root - trial
+    crosses = (h[:-1] >= 0) & (h[1:] <= 0)
+    j, col = crosses.argmax(axis=0), np.arange(len(old))
+    fall = h[j, col] - h[j + 1, col]
+    inside = trial[j, col] + (trial[j + 1, col] - trial[j, col]) * h[j, col] / np.where(fall > 0, fall, 1.0)
+    edge = root[np.where(h[0] < 0, 0, len(trial) - 1), col]
+    return np.maximum(np.where(crosses.any(axis=0), inside, edge), SCALE_FLOOR)
+
+
+class Fits:
+    """Huber fits of several penalties on the same training rows.
+
+    ``beta`` has a column for each penalty.  ``step`` replaces the loss by a
+    parabola with the curvature of ``A'A`` that touches it at ``beta`` and
+    lies above it, so the objective never rises and only ``A' clip(r)`` is
+    needed from the rows."""
+
+    def __init__(self, segment: str, fit: int, family: str, active: list[int],
+                 penalties: list[Penalty], gram: Gram | None):
+        self.segment, self.fit, self.family = segment, fit, family
+        self.active, self.penalties, self.gram = active, penalties, gram
+        self.error = None if gram is not None else "no rows"
+        self.open = np.arange(len(penalties) if gram is not None else 0)
+        if gram is None:
+            return
+        self._alphas = np.array([p.alpha for p in penalties])
+        self._ratios = np.array([p.l1_ratio for p in penalties])
+        self._mean = gram.g[0, active] / gram.n
+        centred = gram.g[np.ix_(active, active)] - gram.n * np.outer(self._mean, self._mean)
+        self._values, self._vectors = np.linalg.eigh(centred)
+        self.beta = np.zeros((gram.k, len(penalties)))
+        self.scale = np.ones(len(penalties))
+        self.beta = self._solve(np.repeat(gram.c[:, None], len(penalties), axis=1), 1000)
+        if family == "huber":
+            sse = np.array([gram.sse(b) for b in self.beta.T])
+            self.scale = np.maximum(np.sqrt(np.maximum(sse, 0.0) / gram.n), SCALE_FLOOR)
+
+    def _solve(self, targets: np.ndarray, max_iter: int) -> np.ndarray:
+        """Penalised least squares of the open fits, with ``targets`` for ``A'y``."""
+        out = np.zeros_like(targets)
+        if self.penalties[0].per_row:
+            idx = [0, *self.active]
+            out[idx] = elastic_net_batch(self.gram.sub(idx), self._alphas[self.open], self._ratios[self.open],
+                                         max_iter, init=self.beta[np.ix_(idx, self.open)], targets=targets[idx])
+            return out
+        known = self._values > 1e-10 * self._values.max(initial=0.0)
+        vectors = self._vectors[:, known]
+        bend = self._values[known][:, None] + self._alphas[self.open] * self.scale[self.open]
+        out[self.active] = vectors @ (vectors.T @ (targets[self.active] - self._mean[:, None] * targets[0]) / bend)
+        out[0] = targets[0] / self.gram.n - self._mean @ out[self.active]
+        return out
+
+    def step(self, sums: np.ndarray, tol: float) -> None:
+        sums = sums.reshape(-1, len(self.open))
+        pull, clipped = sums[:self.gram.k], sums[self.gram.k:]
+        old, steady = self.beta[:, self.open], True
+        if self.family == "huber":
+            scale = solve_scale(clipped, self.scale[self.open], self.gram.n)
+            steady = np.abs(scale - self.scale[self.open]) <= 10 * tol * scale
+            self.scale[self.open] = scale
+        new = self._solve(self.gram.g @ old + pull, 100)
+        self.beta[:, self.open] = new
+        # Mean change of the predictions, which no scaling of features alters.
+        change = np.sqrt(np.maximum(((new - old) * (self.gram.g @ (new - old))).sum(axis=0), 0.0) / self.gram.n)
+        self.open = self.open[~((change <= tol) & steady)]
+
 
 @dataclass
-class FitSpec:
-    segment: str
-    fit: int
-    family: str
+class Fit:
+    """One fitted model; ``beta`` is null where it failed."""
     active: list[int]
-    penalty: Penalty = field(default_factory=Penalty)
-    beta: np.ndarray | None = None
-    scale: float = 1.0
-    gram: Gram | None = None
-    error: str | None = None
-
-
-# Coefficient tables larger than this are joined by shuffle.
-MAX_BROADCAST_FITS = 200_000
-
-
-def _hint(df: DataFrame, n: int) -> DataFrame:
-    """Broadcast a driver-built table whose row count ``n`` is known."""
-    return F.broadcast(df) if n <= MAX_BROADCAST_FITS else df
-
-
-def _coef_table(spark, specs: list[FitSpec], segment: str) -> DataFrame:
-    rows = [(s.segment, s.fit, s.family, [float(v) for v in s.beta], float(s.scale))
-            for s in specs if s.beta is not None and s.error is None]
-    df = spark.createDataFrame(rows, f"{segment} string, fit int, family string, "
-                                     f"beta array<double>, scale double")
-    return _hint(df, len(rows))
-
-
-def irls(design: DataFrame, specs: list[FitSpec], base: dict, p: int,
-         epsilon: float = EPSILON, segment: str = "segment",
-         max_iter: int = MAX_ITER, tol: float = TOL) -> list[FitSpec]:
-    """Huber fits by iteratively reweighted least squares.  ``base`` holds
-    the unweighted Grams (start values are least-squares fits).  Each
-    iteration is one pass that sums the weighted Grams of every open fit
-    and measures the residual scale the next iteration uses (``huber``
-    family), so the scale lags one step and settles with the fit."""
-    spark = design.sparkSession
-    for s in specs:
-        try:
-            s.beta = solve(base[(s.segment, s.fit)], s.active, s.penalty)
-        except (KeyError, ValueError, np.linalg.LinAlgError) as e:
-            s.error = f"no rows: {e}" if isinstance(e, KeyError) else str(e)
-    open_specs = [s for s in specs if s.error is None]
-    for s in open_specs:
-        if s.family == "huber":
-            g = base[(s.segment, s.fit)]
-            s.scale = max(float(np.sqrt(max(g.sse(s.beta), 0.0) / g.n)), SCALE_FLOOR)
-    for _ in range(max_iter):
-        if not open_specs:
-            break
-        coefs = _coef_table(spark, open_specs, segment)
-        grams, scales = weighted_grams(design, coefs, p, epsilon, segment)
-        for s in open_specs:
-            if s.family == "huber":
-                s.scale = scales.get((s.segment, s.fit, s.family), s.scale)
-        still = []
-        for s in open_specs:
-            gram = grams.get((s.segment, s.fit, s.family))
-            if gram is None:
-                s.error = "no rows"
-                continue
-            s.gram = gram
-            try:
-                new = solve(gram, s.active, s.penalty, s.scale, init=s.beta)
-            except (ValueError, np.linalg.LinAlgError) as e:
-                s.error = str(e)
-                continue
-            moved = float(np.max(np.abs(new - s.beta)))
-            s.beta = new
-            if moved > tol:
-                still.append(s)
-        open_specs = still
-    return specs
+    beta: np.ndarray | None
+    error: str | None
+
+    @staticmethod
+    def of(fits: Fits, i: int = 0) -> "Fit":
+        return Fit(fits.active, None if fits.error else fits.beta[:, i], fits.error)
+
+
+def _lots(fits: list[Fits]) -> list[list[Fits]]:
+    """Fits whose coefficients are sent to the tasks together."""
+    lots, size = [], LOT_BYTES
+    for f in fits:
+        own = f.gram.k * len(f.open) * 8
+        if size + own > LOT_BYTES:
+            lots.append([])
+            size = 0
+        lots[-1].append(f)
+        size += own
+    return lots
+
+
+def fit_huber(design: DataFrame, fits: list[Fits], epsilon: float = EPSILON,
+              max_passes: int = MAX_PASSES, tol: float = TOL) -> None:
+    """Run ``fits`` until they converge; each pass over the rows serves all
+    that are still open.  Those open after ``max_passes`` are logged."""
+    going = [f for f in fits if len(f.open)]
+    for _ in range(max_passes):
+        if not going:
+            return
+        for lot in _lots(going):
+            state: dict = {}
+            for f in lot:
+                reach = epsilon * (f.scale[f.open] if f.family == "huber" else np.ones(len(f.open)))
+                state.setdefault(f.segment, []).append((f.fit, f.beta[:, f.open], reach))
+            rows = design.where((F.col("split") == "train") & F.col("segment").isin(list(state)))
+            sums = _summed(rows, _pulls(state))
+            for f in lot:
+                f.step(sums[(f.segment, f.fit)], tol)
+        going = [f for f in going if len(f.open)]
+    for f in going:
+        log.warning("%d of %d Huber fits of segment %s (fit %d) still moved after %d passes",
+                    len(f.open), len(f.penalties), f.segment, f.fit, max_passes)
+
+
+def _pulls(state: dict):
+    """``A' clip(r)`` and the clipped squares at the trial scales, for each fit."""
+    def sums_of(segment, rows):
+        a, y, fold = _matrix(rows), rows["y"].to_numpy(dtype=float), rows["fold"].to_numpy()
+        for fit, beta, reach in state[segment]:
+            own = fold != fit
+            r = y[own, None] - a[own] @ beta
+            clipped = [np.square(np.clip(r, -reach * g, reach * g)).sum(axis=0) for g in SCALE_GRID]
+            yield fit, np.vstack([a[own].T @ np.clip(r, -reach, reach), *clipped])
+    return sums_of
 
 
 # --------------------------------------------------------------------------
 # Cross-validated search
 # --------------------------------------------------------------------------
 
-def cv_scores(base: dict, segment_value: str, betas: dict[int, np.ndarray]) -> list[float | None]:
-    """R-squared of each fold's fit on its held-out fold."""
-    out = []
-    for f in range(N_FOLDS):
-        hold = base.get((segment_value, HOLDOUT_BASE + f))
-        b = betas.get(f)
-        out.append(None if hold is None or b is None else hold.r2(b))
-    return out
-
-
-def candidates(family: str) -> list[Penalty]:
-    if family == "ridge":
+def candidates(kind: str) -> list[Penalty]:
+    if kind == "ridge":
         return [Penalty(float(a), 0.0, per_row=False) for a in RIDGE_ALPHAS]
     return [Penalty(float(a), float(r), per_row=True) for a in EN_ALPHAS for r in EN_RATIOS]
 
 
-def search(fitted: dict[tuple[str, int], FitSpec], base: dict, segment_value: str,
-           family: str) -> list[tuple[Penalty, list[float | None]]]:
-    """CV R-squared of every candidate of a family, each solved from the
-    converged weighted Gram of the unpenalised fit of its fold (elastic-net
-    candidates of a fold are solved together)."""
-    pens = candidates(family)
-    per_fold: dict[int, list[np.ndarray | None]] = {}
-    for f in range(N_FOLDS):
-        spec = fitted.get((segment_value, f))
-        if spec is None or spec.gram is None or spec.error:
-            continue
-        if family == "en":
-            idx = [0] + [i for i in spec.active if i != 0]
-            sub = spec.gram.sub(idx)
-            if sub.n <= 0:
-                continue
-            cols = elastic_net_batch(sub, np.array([p_.alpha for p_ in pens]),
-                                     np.array([p_.l1_ratio for p_ in pens]))
-            full = []
-            for m in range(len(pens)):
-                b = np.zeros(spec.gram.k)
-                b[idx] = cols[:, m]
-                full.append(b)
-            per_fold[f] = full
-        else:
-            out = []
-            for pen in pens:
-                try:
-                    out.append(solve(spec.gram, spec.active, pen, spec.scale))
-                except (ValueError, np.linalg.LinAlgError):
-                    out.append(None)
-            per_fold[f] = out
-    result = []
-    for m, pen in enumerate(pens):
-        betas = {f: v[m] for f, v in per_fold.items() if v[m] is not None}
-        result.append((pen, cv_scores(base, segment_value, betas)))
-    return result
-
-
 def mean_std(values: list[float | None]) -> tuple[float | None, float | None]:
     v = [x for x in values if x is not None and np.isfinite(x)]
     if not v:
@@ -502,12 +413,12 @@ class SegmentModels:
         train = rows.where(F.col("split") == "train")
         self.scaler = store(zscore_fit(train, self.features, ["segment"]), "scaler")
         self.design = store(design_rows(rows, self.features, self.scaler), "design").cache()
-        self.base = unweighted_grams(self.design, self.p)
+        self.base = base_grams(self.design, self.p)
         self.segments = sorted({k[0] for k in self.base if k[1] == FULL_FIT})
         self.active = {seg: self._active(seg, vif_threshold) for seg in self.segments}
         self._fits: dict[str, dict] = {}
-        self._refits: dict[tuple[str, str], FitSpec] = {}
-        self._search: dict[tuple[str, str], list] = {}
+        self._refits: dict[str, dict[str, Fit]] = {}
+        self._search: dict[str, dict[str, list]] = {}
 
     # active features -------------------------------------------------------
     def _active(self, seg: str, vif_threshold: float | None) -> list[int]:
@@ -529,51 +440,56 @@ class SegmentModels:
         kept = {r[0] for r in vif_elimination(mom, vif_threshold) if r[1] is None}
         return [i + 1 for i in live if self.features[i] in kept]
 
+    def _run(self, family: str, penalties: dict[str, list[Penalty]], ids: list[int]) -> dict[tuple[str, int], Fits]:
+        fits = {(seg, f): Fits(seg, f, family, self.active[seg], pens, self.base.get((seg, f)))
+                for seg, pens in penalties.items() for f in ids}
+        fit_huber(self.design, list(fits.values()), self.epsilon)
+        return fits
+
     # unpenalised fits --------------------------------------------------------
-    def fits(self, family: str) -> dict[tuple[str, int], FitSpec]:
-        if family not in self._fits:
-            specs = [FitSpec(seg, f, family, self.active[seg])
-                     for seg in self.segments for f in range(N_FOLDS + 1)
-                     if (seg, f) in self.base]
-            irls(self.design, specs, self.base, self.p, self.epsilon)
-            self._fits[family] = {(s.segment, s.fit): s for s in specs}
-        return self._fits[family]
+    def fits(self, family: str, ids: list[int] = (*range(N_FOLDS), FULL_FIT)) -> dict[tuple[str, int], Fit]:
+        """Unpenalised fits ``ids`` of every segment: ``0`` to ``4`` leave out
+        that fold, ``FULL_FIT`` takes all training rows."""
+        done = self._fits.setdefault(family, {})
+        new = [f for f in ids if not any(key[1] == f for key in done)]
+        if new:
+            found = self._run(family, {seg: [Penalty()] for seg in self.segments}, new)
+            done.update({key: Fit.of(f) for key, f in found.items()})
+        return done
+
+    def _scores(self, seg: str, betas: list[np.ndarray | None]) -> list[float | None]:
+        """R-squared of each fold's fit on the fold that it leaves out."""
+        held = [self.base.get((seg, HOLDOUT_BASE + f)) for f in range(N_FOLDS)]
+        return [None if h is None or b is None else h.r2(b) for h, b in zip(held, betas)]
 
     def cv_r2(self, family: str = "huber") -> dict[str, list[float | None]]:
-        fits = self.fits(family)
-        return {seg: cv_scores(self.base, seg, {f: fits[(seg, f)].beta for f in range(N_FOLDS)
-                                                 if (seg, f) in fits and fits[(seg, f)].error is None})
-                for seg in self.segments}
+        fits = self.fits(family, range(N_FOLDS))
+        return {seg: self._scores(seg, [fits[(seg, f)].beta for f in range(N_FOLDS)]) for seg in self.segments}
 
     # searches ----------------------------------------------------------------
     def search(self, kind: str) -> dict[str, list]:
         """``{segment: [(penalty, fold r2 list)]}`` for ``ridge`` (on the
-        scaled Huber fits) or ``elasticnet`` (on the fixed-threshold fits)."""
-        family = "huber" if kind == "ridge" else "fixed"
-        fits = self.fits(family)
-        for seg in self.segments:
-            if (seg, kind) not in self._search:
-                self._search[(seg, kind)] = search(fits, self.base, seg,
-                                                   "ridge" if kind == "ridge" else "en")
-        return {seg: self._search[(seg, kind)] for seg in self.segments}
+        scaled Huber loss) or ``elasticnet`` (fixed threshold).  Every
+        candidate is fitted in full on every fold."""
+        if kind not in self._search:
+            pens = candidates(kind)
+            found = self._run(FAMILY[kind], {seg: pens for seg in self.segments}, range(N_FOLDS))
+            self._search[kind] = {
+                seg: [(pen, self._scores(seg, [Fit.of(found[(seg, f)], i).beta for f in range(N_FOLDS)]))
+                      for i, pen in enumerate(pens)]
+                for seg in self.segments}
+        return self._search[kind]
 
     def best(self, kind: str) -> dict[str, tuple[Penalty, float]]:
         return {seg: b for seg, scored in self.search(kind).items()
                 if (b := best_candidate(scored)) is not None}
 
-    def refits(self, kind: str) -> dict[str, FitSpec]:
-        """The selected candidate of each segment refitted on all training
-        rows with full reweighting under its penalty."""
-        family = "huber" if kind == "ridge" else "fixed"
-        todo = []
-        for seg, (pen, _) in self.best(kind).items():
-            if (seg, kind) not in self._refits:
-                spec = FitSpec(seg, FULL_FIT, family, self.active[seg], pen)
-                self._refits[(seg, kind)] = spec
-                todo.append(spec)
-        if todo:
-            irls(self.design, todo, self.base, self.p, self.epsilon)
-        return {seg: self._refits[(seg, kind)] for seg in self.segments if (seg, kind) in self._refits}
+    def refits(self, kind: str) -> dict[str, Fit]:
+        """The selected candidate of each segment, fitted on all training rows."""
+        if kind not in self._refits:
+            found = self._run(FAMILY[kind], {seg: [pen] for seg, (pen, _) in self.best(kind).items()}, [FULL_FIT])
+            self._refits[kind] = {seg: Fit.of(f) for (seg, _), f in found.items()}
+        return self._refits[kind]
 
     # evaluation -------------------------------------------------------------
     def test_metrics(self, coefs: dict[str, np.ndarray]) -> dict[str, tuple]:
@@ -581,8 +497,7 @@ class SegmentModels:
         if not coefs:
             return {}
         rows = [(seg, "m", [float(v) for v in b]) for seg, b in coefs.items()]
-        table = _hint(self.spark.createDataFrame(rows, "segment string, family string, beta array<double>"),
-                      len(rows))
+        table = small(self.spark.createDataFrame(rows, "segment string, family string, beta array<double>"))
         scored = score_rows(self.design, table, self.p)
         err = F.col("actual") - F.col("predicted")
         agg = scored.groupBy("segment").agg(F.count("*").alias("n"), F.sum(err * err).alias("sse"),

@@ -511,7 +511,7 @@ def huber_fit(spark: SparkSession, root: str, seed: int = S.DEFAULT_SEED) -> Dat
     """Unpenalised Huber fit per segment on its training rows, with
     coefficients on the z-scored scale and test metrics in log space."""
     m = _segment_models(spark, root, seed, "huber_fit")
-    fits = m.fits("huber")
+    fits = m.fits("huber", [TR.FULL_FIT])
     coefs = {seg: fits[(seg, TR.FULL_FIT)].beta for seg in m.segments
              if (seg, TR.FULL_FIT) in fits and fits[(seg, TR.FULL_FIT)].error is None}
     metrics = m.test_metrics(coefs)

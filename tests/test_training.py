@@ -70,9 +70,49 @@ def test_elastic_net_batch_matches_ridge_limit():
     rng = np.random.default_rng(0)
     a = np.hstack([np.ones((50, 1)), rng.normal(size=(50, 3))])
     y = a @ np.array([1.0, 2.0, 0.0, -1.0]) + 0.1 * rng.normal(size=50)
-    g = TR.Gram(4, a.T @ a, a.T @ y, float(y @ y), 50.0, 50.0)
+    g = TR.Gram(4, a.T @ a, a.T @ y, float(y @ y), 50.0)
     b = TR.elastic_net_batch(g, np.array([0.01]), np.array([0.0]), max_iter=20000, tol=1e-14)[:, 0]
     reg = np.eye(4) * 0.01 * 50
     reg[0, 0] = 0
     want = np.linalg.solve(a.T @ a + reg, a.T @ y)
     assert b == pytest.approx(want, abs=1e-6)
+
+
+def _huber_objective(a, y, alpha, l1_ratio, epsilon=1.35):
+    """Mean Huber loss with a fixed threshold and an elastic-net penalty."""
+    def value(b):
+        r = np.abs(y - a @ b)
+        loss = np.where(r <= epsilon, r * r / 2, epsilon * r - epsilon ** 2 / 2).mean()
+        return loss + alpha * ((1 - l1_ratio) / 2 * (b[1:] ** 2).sum() + l1_ratio * np.abs(b[1:]).sum())
+    return value
+
+
+def test_every_candidate_is_fitted_to_the_minimum(spark):
+    m = _models(spark, _planted(spark, n=300, outliers=0.1, seed=5))
+    pens = [TR.Penalty(1e-6, 0.5, True), TR.Penalty(1e-2, 0.95, True)]
+    found = m._run("fixed", {"seg": pens}, [0])[("seg", 0)]
+    rows = m.design.where("split = 'train' and fold != 0").toPandas()
+    a, y = np.hstack([np.ones((len(rows), 1)), np.stack(rows.x)]), rows.y.to_numpy()
+    assert not len(found.open)
+    for i, pen in enumerate(pens):
+        value = _huber_objective(a, y, pen.alpha, pen.l1_ratio)
+        best = value(found.beta[:, i])
+        for j in range(4):
+            for step in (-1e-2, 1e-2):
+                assert value(found.beta[:, i] + step * np.eye(4)[j]) > best
+
+
+def test_scaled_fit_meets_its_equations(spark):
+    m = _models(spark, _planted(spark, n=300, outliers=0.1, seed=6))
+    # Noise, so that the residual scale is not zero.
+    m.design = m.design.withColumn("y", F.col("y") + F.randn(3) * 0.2)
+    m.design = m.design.cache()
+    m.base = TR.base_grams(m.design, 3)
+    found = m._run("huber", {"seg": [TR.Penalty(), TR.Penalty(10.0)]}, [TR.FULL_FIT])[("seg", TR.FULL_FIT)]
+    rows = m.design.where("split = 'train'").toPandas()
+    a, y = np.hstack([np.ones((len(rows), 1)), np.stack(rows.x)]), rows.y.to_numpy()
+    for i, alpha in enumerate([0.0, 10.0]):
+        b, scale = found.beta[:, i], found.scale[i]
+        r = np.clip(y - a @ b, -1.35 * scale, 1.35 * scale)
+        assert scale ** 2 == pytest.approx((r ** 2).mean(), rel=1e-3)
+        assert a.T @ r == pytest.approx(alpha * scale * np.array([0, *b[1:]]), abs=0.02)
