@@ -41,7 +41,7 @@ N_FOLDS = 5
 FULL_FIT = N_FOLDS          # fit id of the fit on all training rows
 HOLDOUT_BASE = 10           # key 10 + g: unweighted Gram of training fold g
 TEST_KEY = 20               # key of the unweighted Gram of test rows
-MAX_PASSES = 100
+MAX_PASSES = 200
 TOL = 1e-5            # change of predictions, in log price
 LOT_BYTES = 64 << 20  # coefficients sent to the tasks at once
 RIDGE_ALPHAS = list(np.logspace(-6, 1, 18))
