@@ -15,11 +15,14 @@ runs on that bounded candidate set.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairprice.functions.text import slug
 from fairprice.operators.listings import RARITIES
+from fairprice.sources.sinks import write_table
 
 DEFAULT_CAP = 5000
 # Id-hash slices of the first top-k level.
@@ -125,3 +128,14 @@ def manifest(taken: DataFrame, root: str) -> DataFrame:
         F.concat_ws("/", F.lit(f"{root}/by_category"), F.concat(F.lit("league_slug="), "league_slug"),
                     F.concat(F.lit("category_slug="), "category_slug")).alias("file"))
     return per_stratum.unionByName(per_category)
+
+
+def combine_files(spark: SparkSession, files: list[str], out: str) -> DataFrame:
+    """Write the rows of all ``files`` to ``out`` as one table and return it.
+
+    Columns are matched by name; a file's rows hold null where it lacks a
+    column.  No row is dropped or merged.  A missing file is an error.
+    """
+    tables = [spark.read.parquet(path) for path in files]
+    write_table(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables), out)
+    return spark.read.parquet(out)

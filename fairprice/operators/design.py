@@ -22,6 +22,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fairprice.sources.tables import small
+
 from fairprice.operators.quantiles import exact_quantiles
 
 # Variance at or below this counts as constant.
@@ -195,6 +197,14 @@ def apply_scaler(df: DataFrame, scaler: DataFrame, features: list[str],
     return j.select(*others, *cols)
 
 
+def restore_units(scaled: DataFrame, scaler: DataFrame) -> DataFrame:
+    """Original ``value`` of each ``z`` in a long table ``(segment, id,
+    feature, z)``, from the scaler of its segment and feature; a null stays
+    null, as does a value without a scaler."""
+    return (scaled.join(small(scaler.select("segment", "feature", "mean", "std")), ["segment", "feature"], "left")
+            .select("segment", "id", "feature", "z", (F.col("z") * F.col("std") + F.col("mean")).alias("value")))
+
+
 def invert_scaler(df: DataFrame, scaler: DataFrame, features: list[str],
                   group: list[str] | None = None) -> DataFrame:
     """Undo :func:`apply_scaler`: ``z * std + mean``."""

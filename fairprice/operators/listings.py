@@ -62,12 +62,13 @@ def flatten(docs: DataFrame) -> DataFrame:
 
 
 def price_listings(flat: DataFrame, cmap: DataFrame, aliases: DataFrame,
-                   base_rates: DataFrame, base: str = BASE_CURRENCY) -> DataFrame:
+                   base_rates: DataFrame) -> DataFrame:
     """Canonicalise the currency, convert to the base currency and give each
     row a ``status``: ``ok``, ``unknown_currency`` or ``no_rate``.
 
     A row is only rejected when it has both an amount and a currency token;
-    otherwise its price columns stay null.
+    otherwise its price columns stay null.  ``base_rates`` also holds the base
+    currency itself, for every market that has rates.
     """
     coded = fx.canonicalize(flat, "currency_token", cmap, aliases).drop("rule")
     rates = base_rates.select(F.col("realm").alias("_realm"), F.col("league").alias("_league"),
@@ -76,7 +77,7 @@ def price_listings(flat: DataFrame, cmap: DataFrame, aliases: DataFrame,
                    (F.col("realm") == F.col("_realm")) & (F.col("league") == F.col("_league"))
                    & (F.col("code") == F.col("_src")), "left")
     priced = F.col("amount_original").isNotNull() & F.col("currency_token").isNotNull()
-    rate = F.when(priced & (F.col("code") == base), F.lit(1.0)).when(priced, F.col("_rate"))
+    rate = F.when(priced, F.col("_rate"))
     status = (F.when(~priced, "ok")
               .when(F.col("code").isNull(), "unknown_currency")
               .when(rate.isNull(), "no_rate")
@@ -88,16 +89,6 @@ def price_listings(flat: DataFrame, cmap: DataFrame, aliases: DataFrame,
             .drop("_realm", "_league", "_src", "_rate", "code"))
 
 
-def ingest(listing_docs: DataFrame, cmap: DataFrame, aliases: DataFrame,
-           snapshots: DataFrame, base: str = BASE_CURRENCY) -> DataFrame:
-    """Latest fetch per id, flattened and priced, with a ``status`` column and
-    the nested ``item`` block kept for feature extraction."""
-    codes = fx.currency_codes(cmap)
-    base_rates = fx.rates_to_base(snapshots, codes, base)
-    return price_listings(flatten(latest_fetch(listing_docs)), cmap, aliases,
-                          base_rates, base)
-
-
 def accepted(ingested: DataFrame) -> DataFrame:
     return ingested.where(F.col("status") == "ok")
 

@@ -94,7 +94,7 @@ def model_table(registry: DataFrame, features: list[str], cmap: DataFrame,
 
 
 def predict(features: DataFrame, models: DataFrame, feature_cols: list[str],
-            base_rates: DataFrame, base: str) -> DataFrame:
+            base_rates: DataFrame) -> DataFrame:
     """Add ``pred_log`` and ``fair_price`` (base currency) to rows that
     carry ``model_key``, ``realm``, ``league`` and the feature columns.
 
@@ -115,8 +115,7 @@ def predict(features: DataFrame, models: DataFrame, feature_cols: list[str],
     j = j.withColumn("pred_log", F.when(F.col("intercept").isNotNull(), pred)).drop("_w")
     j = j.join(small(rates), (F.col("realm") == F.col("_r")) & (F.col("league") == F.col("_l"))
                & (F.col("model_currency") == F.col("_s")), "left")
-    rate = F.when(F.col("model_currency") == base, F.lit(1.0)).otherwise(F.col("_rate"))
-    fair = (F.exp(F.col("pred_log")) - 1.0) * rate
+    fair = (F.exp(F.col("pred_log")) - 1.0) * F.col("_rate")
     return (j.withColumn("fair_price", fair)
             .drop("_r", "_l", "_s", "_rate", "intercept", "model_currency"))
 

@@ -51,7 +51,7 @@ class Context:
     @cached_property
     def ingested(self) -> DataFrame:
         return L.price_listings(self.docs, self.cmap, self.tables.currency_aliases,
-                                self.base_rates, self.base)
+                                self.base_rates)
 
     @cached_property
     def listings(self) -> DataFrame:
@@ -115,8 +115,7 @@ class Context:
     @cached_property
     def scored(self) -> DataFrame:
         """Scoring input with ``pred_log`` and ``fair_price``."""
-        return S.predict(self.scoring_input, self.models, FE.BASE_FEATURES, self.base_rates,
-                         self.base)
+        return S.predict(self.scoring_input, self.models, FE.BASE_FEATURES, self.base_rates)
 
     @cached_property
     def residuals(self) -> DataFrame:

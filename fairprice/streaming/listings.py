@@ -88,13 +88,12 @@ def _write(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | No
 class ListingStream:
     """Static lookups for per-batch ingestion, planned once."""
 
-    def __init__(self, cmap: DataFrame, aliases: DataFrame, base_rates: DataFrame,
-                 base: str = L.BASE_CURRENCY):
-        self.cmap, self.aliases, self.base_rates, self.base = cmap, aliases, base_rates, base
+    def __init__(self, cmap: DataFrame, aliases: DataFrame, base_rates: DataFrame):
+        self.cmap, self.aliases, self.base_rates = cmap, aliases, base_rates
 
     def ingest(self, winners: DataFrame) -> DataFrame:
         flat = L.flatten(winners.drop("_file", "_row"))
-        return L.price_listings(flat, self.cmap, self.aliases, self.base_rates, self.base)
+        return L.price_listings(flat, self.cmap, self.aliases, self.base_rates)
 
 
 def ingest_batches(stream: ListingStream, out: str, retention: dt.timedelta = DEFAULT_RETENTION,
@@ -136,11 +135,11 @@ class DetectionStream:
     list of model keys and rates, all planned once."""
 
     def __init__(self, stat_feats, unique_bases: DataFrame, caps: DataFrame, models: DataFrame,
-                 model_keys: list[str], base_rates: DataFrame, base: str = L.BASE_CURRENCY,
+                 model_keys: list[str], base_rates: DataFrame,
                  threshold: float = S.DEFAULT_THRESHOLD):
         self.stat_feats, self.unique_bases, self.caps = stat_feats, unique_bases, caps
         self.models, self.model_keys, self.base_rates = models, model_keys, base_rates
-        self.base, self.threshold = base, threshold
+        self.threshold = threshold
 
     def detect(self, accepted: DataFrame) -> DataFrame:
         raw = FE.raw_features(accepted, self.stat_feats)
@@ -148,7 +147,7 @@ class DetectionStream:
                                keep=["realm", "league", "name", "type_line", "amount_in_base"])
         routed = rows.withColumn("model_key", S.route(F.col("name"), F.col("type_line"),
                                                       F.col("rarity"), self.model_keys))
-        scored = S.predict(routed, self.models, FE.BASE_FEATURES, self.base_rates, self.base)
+        scored = S.predict(routed, self.models, FE.BASE_FEATURES, self.base_rates)
         return S.detect(scored.withColumnRenamed("amount_in_base", "current_price"), self.threshold)
 
 
