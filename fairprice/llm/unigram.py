@@ -22,16 +22,24 @@ from pyspark.sql import functions as F
 from fairprice.llm.arrow import pieces
 
 SPACE = "▁"        # stands for a space in the vocabulary
+BYTES = [f"<0x{b:02X}>" for b in range(256)]   # pieces that stand for single bytes
 _UNKNOWN_PENALTY = 10.0
 _LONGEST_HELD = 64
 _WORDS_HELD = 400_000
 
 
 class PieceCounter(dict):
-    """Number of pieces by word; a word not held yet is counted when asked for."""
+    """Number of pieces by word; a word not held yet is counted when asked for.
+
+    If the vocabulary has all ``BYTES``, a letter without a piece is spelled in
+    them.  They match no text themselves.
+    """
 
     def __init__(self, pieces: dict[str, float]):
         super().__init__()
+        self._spells = pieces.keys() >= set(BYTES)
+        if self._spells:
+            pieces = {piece: pieces[piece] for piece in pieces.keys() - set(BYTES)}
         self._machine = ahocorasick.Automaton()
         for piece, score in pieces.items():
             self._machine.add_word(piece, (len(piece), score))
@@ -48,8 +56,10 @@ class PieceCounter(dict):
         return count
 
     def _count(self, word: str) -> int:
-        """Pieces of the best path; neighbouring unknown letters are one piece.
+        """Pieces of the best path.
 
+        An unknown letter costs its UTF-8 bytes if the vocabulary has byte
+        pieces; else neighbouring unknown letters are one piece.
         Of paths with equal scores to a position, that with the longest last
         piece wins.  The automaton reports the pieces that end at a position
         from the longest to the shortest, so only a higher score replaces.
@@ -68,7 +78,7 @@ class PieceCounter(dict):
                 match = next(matches, None)
             if not single and self._unknown + score[end] > best:
                 best, odd = self._unknown + score[end], True
-                pieces_ = count[end] + (not unknown[end])
+                pieces_ = count[end] + (len(word[end].encode()) if self._spells else not unknown[end])
             score.append(best)
             count.append(pieces_)
             unknown.append(odd)
@@ -86,15 +96,17 @@ def vocabulary_scores(path: str | None = None) -> dict[str, float]:
 
     The file lists its pieces from the most to the least useful and has no
     probabilities, so a piece's score is the logarithm of its share under
-    Zipf's law.  Control and byte pieces are left out.  ``path`` is by default
-    ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
+    Zipf's law.  Control pieces are left out.  Byte pieces have no rank and score
+    0, as in the file.  ``path`` is by default ``piece_bpe_32k.model`` in the
+    folder that ``TOKENIZER_DIR`` names.
     """
     model = sentencepiece.SentencePieceProcessor(
         model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     plain = [i for i in range(model.get_piece_size())
              if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
     total = math.log(sum(1 / (k + 1) for k in range(len(plain))))
-    return {model.id_to_piece(i): -math.log(k + 1) - total for k, i in enumerate(plain)}
+    spelled = {model.id_to_piece(i): 0.0 for i in range(model.get_piece_size()) if model.is_byte(i)}
+    return spelled | {model.id_to_piece(i): -math.log(k + 1) - total for k, i in enumerate(plain)}
 
 
 def token_counts(docs: DataFrame, vocabulary: dict[str, float]) -> DataFrame:

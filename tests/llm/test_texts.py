@@ -165,6 +165,24 @@ def test_unigram_counts_equal_the_library_on_ties():
     assert [counter.count_text(t) for t in texts] == [len(e.ids) for e in library.encode_batch(texts)]
 
 
+def test_letters_without_a_piece_cost_their_bytes():
+    from tokenizers import Tokenizer, models, pre_tokenizers
+    scores = {"a": -1., "b": -1., "ab": -1.5, "▁": -1., "▁a": -1.5, "éa": -2.} | dict.fromkeys(unigram.BYTES, 0.)
+    library = Tokenizer(models.Unigram([("<unk>", 0.), *scores.items()], 0, True))
+    library.pre_tokenizer = pre_tokenizers.Metaspace()
+    pick = random.Random(7)
+    texts = ["".join(pick.choice("aabé ไ😀\n") for _ in range(pick.randint(0, 14))) for _ in range(3000)]
+    counter = unigram.PieceCounter(scores)
+    assert [counter.count_text(t) for t in texts] == [len(e.ids) for e in library.encode_batch(texts)]
+    assert counter.count_text("ภาษาไท") == 19
+
+
+def test_vocabulary_file_spells_unknown_letters():
+    counter = unigram.PieceCounter(unigram.vocabulary_scores())
+    assert counter.count_text("\n\n\n") == 4
+    assert counter.count_text("<0x0A>") > 2
+
+
 def test_unigram_counts_of_odd_rows(spark):
     df = spark.createDataFrame([(1, None), (2, ""), (3, "aa"), (None, "a b")], "doc_id long, text string")
     found = {r.doc_id: r.n_tokens for r in unigram.token_counts(df, {"a": -1., "▁": -1.}).collect()}
