@@ -1,8 +1,8 @@
 """URL filtering by rules mined from labelled URLs.
 
-FP-growth finds token combinations that go with unwanted pages.  Rules with
-enough support and confidence are kept, less those that a shorter rule
-already covers.  They are matched through an inverted index from token to
+Single tokens that go with unwanted pages are rules by themselves.  FP-growth
+finds such combinations of the other tokens.  Rules with enough support and
+confidence are kept, less those that a shorter rule already covers.  They are matched through an inverted index from token to
 rule: a rule fits a URL that holds all its tokens.  Written rules for hosts
 and paths come before mined ones.
 """
@@ -55,20 +55,30 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(names, words), lambda t: ~F.rlike(t, F.lit(r"=\d*$"))))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.8) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_pages: int = 5, min_confidence: float = 0.8) -> DataFrame:
     """``rule_id`` and ``tokens`` of combinations that mark unwanted URLs.
 
     ``labelled`` has ``tokens`` and a boolean ``unwanted``; rows with a null in
-    either take no part.
+    either take no part.  A rule needs ``min_pages`` unwanted pages, however many
+    pages are labelled, so a small host gets its rule in a large crawl too.
     """
-    bad = labelled.where("unwanted and tokens is not null")
-    if bad.isEmpty():
-        return labelled.sparkSession.createDataFrame([], "rule_id long, tokens array<string>")
-    items = labelled.where("unwanted is not null and tokens is not null").select(
-        F.when(F.col("unwanted"), F.concat("tokens", F.array(F.lit(_BAD)))).otherwise(F.col("tokens")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
-    rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(_BAD))).select(
-        F.array_sort("antecedent").alias("tokens"))
+    pages = labelled.where("unwanted is not null and tokens is not null")
+    seen = (pages.select("unwanted", F.explode("tokens").alias("token")).groupBy("token")
+            .agg(F.count_if("unwanted").alias("bad"), F.count(F.lit(1)).alias("n")).where(F.col("bad") >= min_pages))
+    alone = F.col("bad") / F.col("n") >= min_confidence
+    single = seen.where(alone).select(F.array("token").alias("tokens"))
+    # Only tokens with enough unwanted pages that are no rules yet can be part of a further one.
+    open_tokens = (pages.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token"))
+                   .join(seen.where(~alone), "token").groupBy("tokens").agg(F.collect_list("token").alias("left")))
+    items = pages.join(open_tokens, "tokens").select(
+        F.when(F.col("unwanted"), F.concat("left", F.array(F.lit(_BAD)))).otherwise(F.col("left")).alias("items"))
+    n_items = items.count()
+    rules = single
+    if n_items:
+        # Half a page less, so that rounding cannot ask for one page more.
+        model = FPGrowth(itemsCol="items", minSupport=(min_pages - 0.5) / n_items, minConfidence=min_confidence).fit(items)
+        rules = single.unionByName(model.associationRules.where(F.col("consequent") == F.array(F.lit(_BAD))).select(
+            F.array_sort("antecedent").alias("tokens")).where(F.size("tokens") > 1))
     # A rule goes if one of its tokens can be left out and a rule remains.
     shorter = rules.select("tokens", F.explode("tokens").alias("left_out")).select(
         "tokens", F.array_remove("tokens", F.col("left_out")).alias("short"))

@@ -4,6 +4,7 @@ All rows are made up for the tests, control strings in chats included.
 """
 
 import hashlib
+import itertools
 import random
 
 import numpy as np
@@ -99,6 +100,34 @@ def test_mined_rules_block_what_labels_mark(spark):
     assert {r.page_id for r in found if r.verdict == "block"} == set(range(0, 400, 4))
 
 
+def test_small_hosts_get_rules_in_a_large_crawl(spark):
+    pages = spark.range(20_000).select(
+        F.when(F.col("id") < 10, F.array(F.lit("host=pills"), F.lit("host=net")))
+        .when(F.col("id") < 20, F.array(F.lit("host=shop"), F.lit("path=casino")))
+        .when(F.col("id") < 60, F.array(F.lit("host=shop"), F.lit("path=en")))
+        .when(F.col("id") < 100, F.array(F.lit("host=news"), F.lit("path=casino")))
+        .when(F.col("id") < 104, F.array(F.lit("host=rare")))
+        .otherwise(F.array(F.lit("host=net"), F.lit("path=en"))).alias("tokens"),
+        ((F.col("id") < 20) | F.col("id").between(100, 103)).alias("unwanted"))
+    found = {tuple(r.tokens) for r in urls.mine_rules(pages).collect()}
+    assert found == {("host=pills",), ("host=shop", "path=casino")}
+
+
+def test_mined_rules_equal_a_count_of_all_combinations(spark):
+    pick = random.Random(8)
+    rows = [(pick.sample("abcdefg", pick.randint(0, 5)), pick.random() < .6) for _ in range(250)]
+    rules = set()
+    for size in range(1, 6):
+        for combination in map(set, itertools.combinations("abcdefg", size)):
+            marks = [bad for tokens, bad in rows if combination <= set(tokens)]
+            if sum(marks) >= 5 and sum(marks) / len(marks) >= .8:
+                rules.add(frozenset(combination))
+    found = {frozenset(r.tokens) for r in urls.mine_rules(
+        spark.createDataFrame(rows, "tokens array<string>, unwanted boolean")).collect()}
+    fits = lambda some: [any(rule <= set(tokens) for rule in some) for tokens, _ in rows]
+    assert found <= rules and fits(found) == fits(rules) and any(fits(rules))
+
+
 @pytest.mark.parametrize("n", [1, 2, 5, 64, 1000])
 def test_permutation_is_one(n):
     assert sorted(shards.permute(np.arange(n), n, 3).tolist()) == list(range(n))
