@@ -21,9 +21,21 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, that with the smallest id."""
-    copies = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each near-duplicate group, that with the smallest id.
+
+    Ids may repeat or be null, so each row gets a number of its own.  It is
+    written with the row, because it would change if it were made again.  Of
+    equal ids the smallest text hash stays; rows without an id come last.
+    """
+    rows = materialize(docs.withColumns({"__row": F.monotonically_increasing_id(), "__hash": F.xxhash64("text")}),
+                       spark, "corpus-rows")
+    groups = simhash.near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("__row"), "component_id")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__hash", "__row")
+    first = (rows.select("doc_id", "__hash", "__row").join(groups, "__row")
+             .groupBy("component_id").agg(F.min(place).alias("first")).select("first.__row"))
+    copies = rows.select("__row").join(first, "__row", "left_anti")
+    return rows.join(copies, "__row", "left_anti").select(*docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
