@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 SMALLEST_SHARED = 1000   # bytes from which equal payloads are stored once
 SHARD_BYTES = 32 << 20   # payload bytes of a shard, about
-ROLL_BYTES = 64 << 20    # compressed bytes from which a shard starts a new file
+ROLL_BYTES = 4 << 20     # compressed bytes from which a shard starts a new file, a part of what it holds
 _SAMPLE = 100            # keys looked at for each shard bound
 _MANIFEST = "shard int, part int, temporary string, file string, records long, bytes long, sha256 string"
 

@@ -79,6 +79,15 @@ def test_archives_hold_every_page_once(spark, tmp_path):
     assert all(r.record_type == "response" for r in found if r.payload_bytes < 1000)
 
 
+def test_files_roll_by_compressed_size(spark, tmp_path):
+    pick = random.Random(9)
+    pages = spark.createDataFrame([(k, "http://a", pick.randbytes(200_000).hex()) for k in range(60)],
+                                  "page_id long, url string, html string")
+    files = warc.write_warc(pages, f"{tmp_path}/pages").orderBy("part").collect()
+    assert {f.shard for f in files} == {0} and len(files) > 2
+    assert all(warc.ROLL_BYTES <= f.bytes < warc.ROLL_BYTES + 400_000 for f in files[:-1])
+
+
 def test_written_rules_and_parts_of_urls(spark):
     rules = [urls.PathRule("allow", "org", "/"), urls.PathRule("block", "example.org", "/es/")]
     cases = {"http://www.Example.org/es/1?a=b": ("www.example.org", "/es/1", "example.org/es/", "block"),
