@@ -1,9 +1,11 @@
 """Conversations of different layouts in one chat format.
 
 Chat data comes as prompt and completion, as instruction, input and output, or
-as a list of messages.  The layout of a row shows in the paths of the fields
-that it fills.  Their hash picks a mapping from ``LAYOUTS`` that makes
-canonical turns (role and text).  Everything is built-in Spark expressions.
+as a list of messages, with or without a prompt beside it.  The layout of a row
+shows in the paths of the fields that it fills.  Their hash picks a mapping from
+``LAYOUTS`` that makes canonical turns (role and text).  Where a null text hides
+the layout, the columns of the table tell it, if they are those of one layout.
+Everything is built-in Spark expressions.
 
 In the output a turn is ``<|role|>``, a new line, its text and ``<|end|>``.  A
 text cannot hold such a mark: ``escape`` puts a backslash into each ``<|``,
@@ -30,6 +32,15 @@ def _messages(role: str, text: str) -> Callable[[], Column]:
     return lambda: F.transform("messages", lambda m: F.struct(m[role].alias("role"), m[text].alias("text")))
 
 
+def _prompted(role: str, text: str) -> Callable[[], Column]:
+    """The messages, after the prompt if none of them repeats it."""
+    def turns() -> Column:
+        said = F.coalesce(_messages(role, text)(), F.array().cast("array<struct<role:string,text:string>>"))
+        held = F.exists(said, lambda m: m["text"].eqNullSafe(F.col("prompt")))
+        return F.when(held, said).otherwise(F.concat(F.array(_said("user", F.col("prompt"))), said))
+    return turns
+
+
 @dataclass(frozen=True)
 class Layout:
     """Field paths that a row of this layout fills, and its turns."""
@@ -48,6 +59,9 @@ LAYOUTS = (
     Layout(("messages.content", "messages.role"), _messages("role", "content")),
     Layout(("messages.role", "messages.text"), _messages("role", "text")),
     Layout(("messages.from", "messages.value"), _messages("from", "value")),
+    Layout(("messages.content", "messages.role", "prompt"), _prompted("role", "content")),
+    Layout(("messages.role", "messages.text", "prompt"), _prompted("role", "text")),
+    Layout(("messages.from", "messages.value", "prompt"), _prompted("from", "value")),
 )
 
 
@@ -72,6 +86,9 @@ def canonical_turns(rows: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> C
     fingerprint = F.xxhash64(F.array_join(filled, ","))
     there = {p for own in paths.values() for p in own}
     turns = F.lit(None).cast("array<struct<role:string,text:string>>")
+    for layout in layouts:
+        if there == set(layout.paths):
+            turns = F.when(F.size(filled) > 0, layout.turns())
     for layout in layouts:
         if there.issuperset(layout.paths):
             turns = F.when(fingerprint == F.xxhash64(F.lit(",".join(layout.paths))),

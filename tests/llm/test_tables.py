@@ -171,6 +171,20 @@ def test_layouts_are_told_by_their_fields(spark):
                      [("user", "do\n\nit"), ("assistant", "done")], None]
 
 
+def test_null_texts_and_prompts_beside_messages_keep_the_conversation(spark):
+    def turns(rows, schema):
+        df = spark.createDataFrame(rows, schema)
+        return [r[0] and [tuple(t) for t in r[0]] for r in df.select(chat.canonical_turns(df)).collect()]
+    assert turns([("p", None), (None, "c"), (None, None)], "prompt string, completion string") == [
+        [("user", "p"), ("assistant", "")], [("user", ""), ("assistant", "c")], None]
+    assert turns([("do", None, None), ("do", None, "done")], "instruction string, input string, output string") == [
+        [("user", "do"), ("assistant", "")], [("user", "do"), ("assistant", "done")]]
+    said = [("user", "p"), ("assistant", "c")]
+    assert turns([("p", said), ("q", said), (None, said), ("p", None)],
+                 "prompt string, messages array<struct<role:string,content:string>>") == [
+        said, [("user", "q"), *said], said, [("user", "p")]]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(docs).count() == 0
