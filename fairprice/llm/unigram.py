@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -23,6 +24,7 @@ from fairprice.llm.arrow import pieces
 
 SPACE = "▁"        # stands for a space in the vocabulary
 BYTES = [f"<0x{b:02X}>" for b in range(256)]   # pieces that stand for single bytes
+_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")           # a word with all spaces before it
 _UNKNOWN_PENALTY = 10.0
 _LONGEST_HELD = 64
 _WORDS_HELD = 400_000
@@ -32,11 +34,13 @@ class PieceCounter(dict):
     """Number of pieces by word; a word not held yet is counted when asked for.
 
     If the vocabulary has all ``BYTES``, a letter without a piece is spelled in
-    them.  They match no text themselves.
+    them.  They match no text themselves.  With ``add_space`` a text that starts
+    with a space gets one more before it, as SentencePiece does.
     """
 
-    def __init__(self, pieces: dict[str, float]):
+    def __init__(self, pieces: dict[str, float], add_space: bool = False):
         super().__init__()
+        self._add_space = add_space
         self._spells = pieces.keys() >= set(BYTES)
         if self._spells:
             pieces = {piece: pieces[piece] for piece in pieces.keys() - set(BYTES)}
@@ -87,8 +91,10 @@ class PieceCounter(dict):
     def count_text(self, text: str | None) -> int:
         if not text:
             return 0
-        first, *rest = text.replace(" ", SPACE).removeprefix(SPACE).split(SPACE)
-        return sum(map(self.__getitem__, [SPACE + first, *(SPACE + word for word in rest)]))
+        text = text.replace(" ", SPACE)
+        if self._add_space or not text.startswith(SPACE):
+            text = SPACE + text
+        return sum(map(self.__getitem__, _WORD.findall(text)))
 
 
 def vocabulary_scores(path: str | None = None) -> dict[str, float]:
@@ -112,10 +118,11 @@ def vocabulary_scores(path: str | None = None) -> dict[str, float]:
 def token_counts(docs: DataFrame, vocabulary: dict[str, float]) -> DataFrame:
     """``doc_id``, ``n_tokens`` of every row under the scored ``vocabulary``.
 
-    Needs ``doc_id`` and ``text``.  A text gets a leading space, and pieces do
-    not cross spaces.  Null and empty texts have no tokens.
+    Needs ``doc_id`` and ``text``.  A text gets a leading space.  Pieces may start
+    with spaces or consist of them, but hold none after another character.  Null
+    and empty texts have no tokens.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(PieceCounter(vocabulary))
+    shared = docs.sparkSession.sparkContext.broadcast(PieceCounter(vocabulary, add_space=True))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = shared.value

@@ -183,6 +183,22 @@ def test_vocabulary_file_spells_unknown_letters():
     assert counter.count_text("<0x0A>") > 2
 
 
+def test_runs_of_spaces_are_counted_like_by_sentencepiece(spark):
+    import sentencepiece
+    from sentencepiece import sentencepiece_model_pb2 as pb
+    scores = {"a": -1., "b": -1., "ab": -1.5, "▁": -2., "▁a": -2.5, "▁▁": -2.25, "▁▁▁▁": -3.} | dict.fromkeys(unigram.BYTES, 0.)
+    kind = pb.ModelProto.SentencePiece
+    model = pb.ModelProto(pieces=[kind(piece="<unk>", score=0., type=kind.UNKNOWN), *(
+        kind(piece=p, score=s, type=kind.BYTE if p in unigram.BYTES else kind.NORMAL) for p, s in scores.items())])
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = pb.TrainerSpec.UNIGRAM, True
+    model.normalizer_spec.name, model.normalizer_spec.remove_extra_whitespaces = "identity", False
+    library = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
+    pick = random.Random(10)
+    texts = ["".join(pick.choice("aab    \nไ") for _ in range(pick.randint(0, 20))) for _ in range(3000)]
+    found = unigram.token_counts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), scores)
+    assert [r.n_tokens for r in found.orderBy("doc_id").collect()] == [len(library.encode(t)) for t in texts]
+
+
 def test_unigram_counts_of_odd_rows(spark):
     df = spark.createDataFrame([(1, None), (2, ""), (3, "aa"), (None, "a b")], "doc_id long, text string")
     found = {r.doc_id: r.n_tokens for r in unigram.token_counts(df, {"a": -1., "▁": -1.}).collect()}
