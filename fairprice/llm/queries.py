@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairprice.llm import bpe, leaks, quality, repeats, shards, simhash, unigram, urls, warc
+from fairprice.llm import bpe, leaks, packing, quality, repeats, shards, simhash, unigram, urls, warc
 from fairprice.session import run_dir
 from fairprice.sources.tables import read_table
 
@@ -84,3 +84,9 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def count_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Unigram token count of every document."""
     return unigram.token_counts(_texts(spark, root), unigram.vocabulary_scores())
+
+
+def pack_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Place of every document's tokens in training sequences of 1024 tokens."""
+    pieces = packing.token_pieces(_texts(spark, root))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), ["doc_id", "piece"])
