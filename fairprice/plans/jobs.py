@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairprice.operators import boosting as B
 from fairprice.operators import collection as C
 from fairprice.operators import design as DS
 from fairprice.operators import diagnostics as D
@@ -24,6 +25,7 @@ from fairprice.operators import features as FE
 from fairprice.operators import fx, listings as L
 from fairprice.operators import training as TR
 from fairprice.operators import trees as T
+from fairprice.operators.tree_values import explain
 from fairprice.plans.context import Context
 from fairprice.streaming import listings as ST
 from fairprice.functions.items import TEXT_FEATURES
@@ -690,6 +692,38 @@ def stream_detection(spark: SparkSession, root: str, source: str | None = None,
     return spark.read.parquet(f"{out}/audit").drop("batch_id")
 
 
+# --------------------------------------------------------------------------
+# Boosted trees per item category
+# --------------------------------------------------------------------------
+
+def _category_rows(ctx: Context, seed: int) -> DataFrame:
+    """Priced listings other than uniques, with folds and the features as numbers."""
+    rows = ctx.stored_base_table.where(
+        (F.col("price") > 0) & F.col("category").isNotNull() & ~F.lower("rarity").eqNullSafe(F.lit("unique")))
+    features = [F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in FE.BASE_FEATURES]
+    return S.assign_folds(rows, seed).select("id", "category", "fold", F.col("log_price").alias("label"), *features)
+
+
+def category_price_models(spark: SparkSession, root: str, seed: int = S.DEFAULT_SEED,
+                          how: B.Boosting = B.Boosting()) -> DataFrame:
+    """Scores and feature importances of one boosted-tree model per item
+    category; the models are saved in the run's folder."""
+    path = run_dir(spark, "category_price_models")
+    return B.train(_category_rows(Context(spark, root), seed), FE.BASE_FEATURES, path, how)
+
+
+def category_price_explain(spark: SparkSession, root: str, seed: int = S.DEFAULT_SEED,
+                           how: B.Boosting = B.Boosting(), saved: str | None = None) -> DataFrame:
+    """What each feature adds to each listing's price, as predicted by the
+    model of its category.  Models are trained first, unless ``saved`` names the
+    folder of a former training."""
+    rows = _category_rows(Context(spark, root), seed)
+    if saved is None:
+        saved = run_dir(spark, "category_price_models")
+        B.train(rows, FE.BASE_FEATURES, saved, how)
+    return explain(rows, FE.BASE_FEATURES, B.models(spark, saved))
+
+
 # --------------------------------------------------------------------------
 # Tree ensembles, leaderboard and ensemble
 # --------------------------------------------------------------------------
