@@ -308,3 +308,39 @@ def rate_report(snapshots: DataFrame) -> DataFrame:
     return (latest_snapshot(snapshots).where(F.col("src") != F.col("dst"))
             .select(*MARKET, "src", "dst", "rate", "quote_count")
             .orderBy(*MARKET, "src", "dst"))
+
+
+def rate_history(snapshots: DataFrame, codes: list[str], base: str) -> DataFrame:
+    """``(realm, league, snapshot_ts, src, rate)``: the rate of each code into the
+    base currency at every snapshot, resolved as in :func:`resolve_rates`."""
+    key = [*MARKET, "snapshot_ts"]
+    rate, none = F.col("rate"), F.lit(None).cast("double")
+    stored = snapshots.where((F.col("src") != F.col("dst")) & F.array_contains(F.array("src", "dst"), base))
+    into = F.col("dst") == base
+    found = stored.select(*key, F.when(into, F.col("src")).otherwise(F.col("dst")).alias("src"),
+                          F.when(into, rate).alias("direct"), F.when(~into, F.try_divide(F.lit(1.0), rate)).alias("reverse"))
+    itself = snapshots.select(*key).distinct().select("*", F.lit(base).alias("src"), F.lit(1.0).alias("direct"), none.alias("reverse"))
+    return (found.unionByName(itself).where(F.col("src").isin(codes)).groupBy(*key, "src")
+            .agg(F.coalesce(F.max("direct"), F.max("reverse")).alias("rate")).where(F.col("rate").isNotNull()))
+
+
+def cross_check(snapshots: DataFrame) -> DataFrame:
+    """Each latest rate beside the median rate through a third currency.
+
+    ``ratio`` is the stored rate over that median; far from 1, one of them is
+    wrong.  Only stored rates make up the two legs of a way; a pair that is only
+    stored the other way round has the method ``reverse``.
+    """
+    rate = F.col("rate")
+    latest = latest_snapshot(snapshots).where(
+        (F.col("src") != F.col("dst")) & (rate > 0) & (rate < float("inf"))).select(*MARKET, "src", "dst", "rate")
+    back = latest.select(*MARKET, F.col("dst").alias("src"), F.col("src").alias("dst"), (1 / rate).alias("back"))
+    pairs = latest.join(back, [*MARKET, "src", "dst"], "full")
+    ways = (latest.select(*MARKET, "src", F.col("dst").alias("via"), F.col("rate").alias("first"))
+            .join(latest.select(*MARKET, F.col("src").alias("via"), "dst", F.col("rate").alias("second")), [*MARKET, "via"])
+            .where(F.col("src") != F.col("dst")).groupBy(*MARKET, "src", "dst")
+            .agg(F.count("*").alias("ways"), F.median(F.col("first") * F.col("second")).alias("cross_rate")))
+    return pairs.join(ways, [*MARKET, "src", "dst"], "left").select(
+        *MARKET, "src", "dst", F.coalesce("rate", "back").alias("rate"),
+        F.when(rate.isNotNull(), "direct").otherwise("reverse").alias("method"),
+        F.coalesce("ways", F.lit(0)).alias("ways"), "cross_rate", (F.coalesce("rate", "back") / F.col("cross_rate")).alias("ratio"))

@@ -21,14 +21,15 @@ from fairprice.operators import collection as C
 from fairprice.operators import design as DS
 from fairprice.operators import diagnostics as D
 from fairprice.operators import scoring as S
+from fairprice.operators.comparables import comparable_offers
 from fairprice.operators import features as FE
-from fairprice.operators import fx, listings as L
+from fairprice.operators import fx, history as H, listings as L
 from fairprice.operators import training as TR
 from fairprice.operators import trees as T
 from fairprice.operators.tree_values import explain
 from fairprice.plans.context import Context
 from fairprice.streaming import listings as ST
-from fairprice.functions.items import TEXT_FEATURES
+from fairprice.functions.items import TEXT_FEATURES, stat_sums
 from fairprice.session import materialize, run_dir
 from fairprice.sources.sinks import write_nonempty, write_table
 
@@ -692,6 +693,43 @@ def stream_detection(spark: SparkSession, root: str, source: str | None = None,
     return spark.read.parquet(f"{out}/audit").drop("batch_id")
 
 
+# --------------------------------------------------------------------------
+# Prices over time
+# --------------------------------------------------------------------------
+
+def fx_rate_crosscheck(spark: SparkSession, root: str) -> DataFrame:
+    """Latest exchange rates beside those through a third currency."""
+    return fx.cross_check(Context(spark, root).tables.rate_snapshots)
+
+
+def segment_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Daily number of listings, lowest and median price per market and segment."""
+    ctx = Context(spark, root)
+    t = ctx.tables
+    rates = materialize(fx.rate_history(t.rate_snapshots, ctx.codes, ctx.base), spark, "price_history/rates")
+    prices = H.segment_prices(t.listing_docs, t.unique_bases, ctx.cmap, t.currency_aliases, rates)
+    return H.daily_prices(materialize(prices, spark, "price_history/prices"))
+
+
+def unique_comparables(spark: SparkSession, root: str) -> DataFrame:
+    """For each unique item on sale, the cheapest other one of its name and
+    market whose known stats are all at least as high."""
+    ctx = Context(spark, root)
+    uniques = ctx.listings.where((F.lower("rarity") == "unique") & (F.col("amount_in_base") > 0))
+    # One sum for each stat, even where several stats share a feature.
+    stats = {stat: [stat] for ids in ctx.stat_feats.values() for stat in ids}
+    rows = FE.with_unique_name(FE.parse_blocks(uniques, stats), ctx.tables.unique_bases)
+    sums = [value for value, _ in stat_sums(F.col("_mods"), stats).values()]
+    name = F.regexp_replace("name", r"(?U)^\s+|\s+$", "")
+    rows = materialize(rows.select(
+        "id", "realm", "league", F.coalesce(F.when(name != "", name), "unique_name").alias("item_name"),
+        F.col("amount_in_base").alias("price"), F.array(*sums).cast("array<double>").alias("stats")), spark, "comparables")
+    item = F.to_json(F.array("realm", "league", "item_name"))
+    known = rows.where("realm is not null and league is not null and item_name != 'Unknown'")
+    found = comparable_offers(known.withColumn("item", item))
+    return rows.join(found, "id", "left").select("id", "item_name", "price", "comparable_id", "comparable_price")
+
+
 # --------------------------------------------------------------------------
 # Boosted trees per item category
 # --------------------------------------------------------------------------
