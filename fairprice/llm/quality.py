@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 
-# Frequent function words of English, French, Spanish and German.
+# Frequent function words by language.
 STOP_WORDS = {
     "en": "the of and to in a is that it for on was with as by at are be this from or an",
     "fr": "le la les de des du et un une que qui dans en est pour par au sur il avec",
@@ -61,6 +61,9 @@ def _repeated_words(runs: Column, length: int) -> Column:
 def measure(docs: DataFrame, run: int = 5) -> DataFrame:
     """``docs`` with a struct ``measures`` of counts over the whole ``text``.
 
+    ``n_stop_words`` is null where the column ``lang`` names no language of
+    ``STOP_WORDS``, or is missing: such a text may well have none of these words.
+
     Words are runs of characters outside ``SPACES``.  A line counts if it has a
     word.  ``n_repeat_words`` are the words in ``run``-word windows that the
     text holds twice or more.  A null text counts as empty.
@@ -68,29 +71,33 @@ def measure(docs: DataFrame, run: int = 5) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     stop = {w for line in STOP_WORDS.values() for w in line.split()}
     stop |= {w.capitalize() for w in stop}
+    listed = F.lower("lang").isin(*STOP_WORDS) if "lang" in docs.columns else F.lit(False)
+    # Longer than any name in ``docs``, so the columns made on the way are new.
+    own = "_" * (1 + max(map(len, docs.columns)))
     # Each step reads the columns of the one before, so nothing is worked out twice.
     split = docs.select("*", F.struct(
         text.alias("text"),
         F.array_remove(F.split(text, f"[{SPACES}]+"), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "").alias("lines"),
-    ).alias("_split"))
-    words = F.col("_split.words")
+    ).alias(f"{own}split"))
+    words = F.col(f"{own}split.words")
     heads = F.slice(words, 1, F.greatest(F.size(words) - (run - 1), F.lit(0)))
     hashes = F.transform(heads, lambda word, i: F.xxhash64(
         word, *[F.get(words, i + k) for k in range(1, run)]))
-    hashed = split.withColumn("_hashes", hashes)
-    runs = F.when(F.size(F.array_distinct("_hashes")) < F.size("_hashes"), F.array_sort(
-        F.transform("_hashes", lambda h, i: F.struct(h.alias("hash"), i.alias("start")))))
-    ranked = hashed.withColumn("_runs", runs).drop("_hashes")
-    text, lines = F.col("_split.text"), F.col("_split.lines")
+    hashed = split.withColumn(f"{own}hashes", hashes)
+    hashes = F.col(f"{own}hashes")
+    runs = F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), F.array_sort(
+        F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("start")))))
+    ranked = hashed.withColumn(f"{own}runs", runs).drop(f"{own}hashes")
+    text, lines = F.col(f"{own}split.text"), F.col(f"{own}split.lines")
     found = {
         "n_words": F.size(words),
         "word_chars": F.char_length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": F.coalesce(_repeated_words(F.col("_runs"), run), F.lit(0)),
+        "n_repeat_words": F.coalesce(_repeated_words(F.col(f"{own}runs"), run), F.lit(0)),
         "n_lines": F.size(lines),
-        "n_stop_words": F.size(F.filter(words, lambda w: w.isin(*sorted(stop)))),
+        "n_stop_words": F.when(listed, F.size(F.filter(words, lambda w: w.isin(*sorted(stop))))),
     }
     measures = F.struct(*[found[name].cast("long").alias(name) for name in MEASURES])
     # A filter on the measures would be pushed below these steps, and would
@@ -109,6 +116,7 @@ def passes(rules: tuple[Rule, ...] = RULES, measures: str = "measures") -> Colum
     """One boolean expression for the whole threshold table.
 
     Bounds are compared by multiplication, so an empty text divides nothing.
+    A rule about a missing measure is met.
     """
     verdict = F.lit(True)
     for rule in rules:
@@ -116,7 +124,7 @@ def passes(rules: tuple[Rule, ...] = RULES, measures: str = "measures") -> Colum
         fits = part >= whole * rule.low
         if rule.high != float("inf"):
             fits &= part <= whole * rule.high
-        verdict &= fits | (F.col(f"{measures}.n_words") < rule.min_words)
+        verdict &= F.coalesce(fits, F.lit(True)) | (F.col(f"{measures}.n_words") < rule.min_words)
     return verdict
 
 

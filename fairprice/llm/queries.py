@@ -36,7 +36,7 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
-    judged = quality.judge(_texts(spark, root))
+    judged = quality.judge(read_table(spark, root, "documents").select("doc_id", "text", "lang"))
     return judged.select("doc_id", *[f"measures.{m}" for m in quality.MEASURES], "base_failed", "kept")
 
 

@@ -93,6 +93,17 @@ def test_filter_on_the_verdict_stays_above_the_measures(spark):
     assert [r.doc_id for r in quality.judge(df).where("kept").collect()] == [1]
 
 
+def test_languages_without_stop_words_are_kept(spark):
+    # Made-up words in Cyrillic and Latin letters, none of them a listed one.
+    text = " ".join(f"слово{k}" for k in range(80))
+    rows = [(1, text, "ru"), (2, text, None), (3, text, "en")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("_split", F.lit("kept"))
+    found = quality.judge(df).collect()
+    assert {r.doc_id: r.kept for r in found} == {1: True, 2: True, 3: False}
+    assert {r._split for r in found} == {"kept"}
+    assert all(r.kept for r in quality.judge(df.drop("lang")).collect())
+
+
 def leaks_by_hand(texts, items, window):
     words_of = lambda s: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+",
                                     re.sub("[A-Z]", lambda m: m[0].lower(), s or ""))
