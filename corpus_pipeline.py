@@ -15,9 +15,19 @@ from fairprice.session import materialize
 from fairprice.sources.tables import read_table
 
 
+def _aside(docs: DataFrame, *names: str) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with columns of these names renamed, and how to name them back.
+
+    An operator that adds such a column would overwrite the input's.
+    """
+    held = {f"__input_{name}": name for name in names if name in docs.columns}
+    return docs.withColumnsRenamed({name: new for new, name in held.items()}), held
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return quality.judge(docs).where("kept").select(*docs.columns)
+    """Documents that pass the quality rules; null texts never do."""
+    rows, held = _aside(docs, "measures", "base_failed", "kept")
+    return quality.judge(rows).where("kept").select(*rows.columns).withColumnsRenamed(held)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,13 +51,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that occur earlier in the corpus.
 
-    Documents of which nothing is left go; ``n_chars`` follows the text.
+    Documents of which nothing is left go; ``n_chars`` follows the text.  Null
+    texts stay.
     """
-    cut = repeats.drop_repeats(docs).where("n_removed = 0 or n_removed < n_words")
+    rows, held = _aside(docs, "n_words", "n_removed")
+    cut = repeats.drop_repeats(rows).where("n_removed = 0 or n_removed < n_words")
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.char_length("text").cast("long"))
                              .otherwise(F.col("n_chars")))
-    return cut.select(*docs.columns)
+    return cut.select(*rows.columns).withColumnsRenamed(held)
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
