@@ -10,7 +10,7 @@ The corpus is read as a De Bruijn graph of its words:
    equal windows share it.  A Spark window over these k-mers finds the edges
    that occur in more than one block of texts; only windows on such an edge
    can repeat across blocks.
-2. **Sources.**  Those windows meet by their 128-bit hash, one row for each
+2. **Sources.**  Those windows meet by their 96-bit hash, one row for each
    block, and learn the coordinates of the first window with their words.
 3. **Paths.**  Neighbouring windows whose sources are neighbours too lie on one
    nonbranching path and become one row: a span and its source span.
@@ -69,7 +69,7 @@ class _Windows:
         self._edges = (edge, window - edge + 1)
 
     def low(self) -> np.ndarray:
-        return run_hashes(self._hashes, self._window, 13)[self.starts]
+        return (run_hashes(self._hashes, self._window, 13)[self.starts] >> np.uint64(32)).astype(np.uint32)
 
     def edges(self) -> np.ndarray:
         edge, width = self._edges
@@ -101,7 +101,7 @@ def _candidates_of(window: int):
         text = np.searchsorted(found.words.bounds, first, "right") - 1
         ids = texts["doc_id"].take(pa.array(text))
         return pa.table({
-            "high": _signed(found.high[rows]), "low": _signed(found.low()[rows]),
+            "high": _signed(found.high[rows]), "low": found.low()[rows].view(np.int32),
             "doc_id": ids.combine_chunks(), "text_no": text.astype(np.int32),
             "start": (first - found.words.bounds[text]).astype(np.int32),
             _BLOCK: np.full(len(rows), key[0].as_py())})
@@ -158,13 +158,14 @@ def repeated_paths(placed: DataFrame, window: int = 20) -> DataFrame:
               .where("n > 1").drop("n"))
     windows = blocks.cogroup(shared.groupBy(_BLOCK)).applyInArrow(
         _candidates_of(window),
-        f"high long, low long, doc_id long, text_no int, start int, {_BLOCK} long")
+        f"high long, low int, doc_id long, text_no int, start int, {_BLOCK} long")
     # A null id orders last, as in the blocks.
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_no", "start")
-    again = (windows.withColumn("place", place)
+    # One row for each window is most of what is shuffled, so it holds nothing twice.
+    again = (windows.select("high", "low", _BLOCK, place.alias("place"))
              .withColumn("source", F.min("place").over(Window.partitionBy("high", "low")))
              .where(F.col("place") != F.col("source"))
-             .select(_BLOCK, "text_no", "start", "source.doc_id",
+             .select(_BLOCK, "place.text_no", "place.start", "source.doc_id",
                      F.col("source.text_no").alias("source_no"),
                      F.col("source.start").alias("source_start")))
     path = [_BLOCK, "text_no", "doc_id", "source_no", F.col("start") - F.col("source_start")]
