@@ -375,30 +375,35 @@ def onehot_families(columns: list[str], prefixes: list[str]) -> dict[str, list[s
 
 def onehot_baselines(df: DataFrame, families: dict[str, list[str]],
                      preferences: dict[str, str] | None = None,
-                     group: list[str] | None = None) -> DataFrame:
+                     group: list[str] | None = None, varying: bool = False) -> DataFrame:
     """Per family (and group): the min and max of the row sum of its
     columns, and the baseline to drop.  A family summing to exactly one on
     every row drops its preferred column if present, else the
     alphabetically first; a constant sum below one keeps all; a varying
-    sum keeps all and is marked ``warn``."""
+    sum keeps all and is marked ``warn``.  With ``varying``, only columns that
+    vary in the group can be the baseline, for use after constant ones went."""
     group = group or []
     preferences = preferences or {}
     aggs = []
     for fam, cols in families.items():
         s = sum((F.col(c) for c in cols), F.lit(0.0))
         aggs += [F.min(s).alias(f"lo__{fam}"), F.max(s).alias(f"hi__{fam}")]
+        if varying:
+            aggs += [(F.min(c) < F.max(c)).alias(f"varies__{c}") for c in cols]
     stats = df.groupBy(*group).agg(*aggs) if group else df.agg(*aggs)
     entries = []
     for fam, cols in families.items():
         pref = preferences.get(fam)
-        baseline = pref if pref in cols else cols[0]
+        order = sorted(cols, key=lambda c: c != pref)
+        baseline = (F.coalesce(*[F.when(F.col(f"varies__{c}"), F.lit(c)) for c in order]) if varying
+                    else F.lit(pref if pref in cols else cols[0]))
         lo, hi = F.col(f"lo__{fam}"), F.col(f"hi__{fam}")
         action = (F.when((lo == 1) & (hi == 1), F.lit("drop_baseline"))
                   .when(lo == hi, F.lit("keep"))
                   .otherwise(F.lit("warn")))
         entries.append(F.struct(F.lit(fam).alias("family"), F.lit(",".join(cols)).alias("columns"),
                                 lo.alias("min_sum"), hi.alias("max_sum"), action.alias("action"),
-                                F.when(action == "drop_baseline", F.lit(baseline)).alias("dropped")))
+                                F.when(action == "drop_baseline", baseline).alias("dropped")))
     return stats.select(*group, F.explode(F.array(*entries)).alias("e")).select(*group, "e.*")
 
 
@@ -459,7 +464,7 @@ def design_matrix(rows: DataFrame, features: list[str], families: dict[str, list
         aggs += [F.var_pop(f).alias(f"var__{f}"), F.avg(f).alias(f"mean__{f}"),
                  F.stddev_pop(f).alias(f"std__{f}")]
     stats = _long(rows.groupBy(segment).agg(*aggs), features, ["var", "mean", "std"], [segment])
-    base = (onehot_baselines(rows, families, preferences, [segment])
+    base = (onehot_baselines(rows, families, preferences, [segment], varying=True)
             .where(F.col("dropped").isNotNull())
             .select(segment, F.col("dropped").alias("feature"), F.lit(True).alias("_baseline")))
     constant = F.col("var").isNull() | (F.col("var") <= 0)

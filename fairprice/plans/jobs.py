@@ -246,13 +246,17 @@ def _detection(ctx: Context, threshold: float) -> DataFrame:
 
 
 def undervalued_detection(spark: SparkSession, root: str,
-                          threshold: float = S.DEFAULT_THRESHOLD) -> DataFrame:
+                          threshold: float = S.DEFAULT_THRESHOLD, slot_caps: str | None = None) -> DataFrame:
     """Score every listing with stored caps and registered models; write the
-    audit table (every listing) and the undervalued table."""
+    audit table (every listing) and the undervalued table.
+
+    ``slot_caps`` is the path of the caps that a former run stored.  Only the first
+    run, which has none, fits them; it stores them in its folder."""
     ctx = Context(spark, root)
     out = run_dir(spark, "detection")
-    write_table(ctx.slot_caps, f"{out}/slot_caps")
-    ctx.slot_caps = spark.read.parquet(f"{out}/slot_caps")
+    if slot_caps is None:
+        slot_caps = write_table(ctx.slot_caps, f"{out}/slot_caps")
+    ctx.slot_caps = spark.read.parquet(slot_caps)
     detected = _detection(ctx, threshold)
     write_table(detected, f"{out}/audit")
     audit = spark.read.parquet(f"{out}/audit")

@@ -89,3 +89,13 @@ def test_profile_and_coverage_medians(spark):
     cov = {r["feature"]: r for r in DS.coverage(df, ["a", "b"]).collect()}
     assert cov["price"]["median"] == 2.5 and cov["b"]["nonzero"] == 2
     assert cov["a"]["median"] is None
+
+
+def test_baseline_is_a_column_that_varies(spark):
+    # In segment "a" the preferred column is constant, so another must go.
+    rows = [("a", 0.0, float(k % 2), float(1 - k % 2)) for k in range(6)] + [("b", float(k % 2), float(1 - k % 2), 0.0) for k in range(6)]
+    df = spark.createDataFrame(rows, "segment string, r_x double, r_y double, r_z double")
+    report, _ = DS.design_matrix(df, ["r_x", "r_y", "r_z"], {"r_": ["r_x", "r_y", "r_z"]}, {"r_": "r_x"})
+    assert {(r.segment, r.feature): r.action for r in report.collect()} == {
+        ("a", "r_x"): "dropped_constant", ("a", "r_y"): "dropped_baseline", ("a", "r_z"): "scaled",
+        ("b", "r_x"): "dropped_baseline", ("b", "r_y"): "scaled", ("b", "r_z"): "dropped_constant"}

@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 from fairprice.operators import collection as C
 from fairprice.operators import features as FE
 from fairprice.operators import scoring as S
+from fairprice.plans import jobs
+from fairprice.plans.context import Context
 
 
 def test_collection_takes_unseen_ids_in_rarity_order(spark):
@@ -59,3 +61,12 @@ def test_folds_are_stable_and_balanced(spark):
     assert all(shares[str(f)] == pytest.approx(0.16, abs=0.01) for f in range(5))
     again = S.assign_folds(df.repartition(7), 42)
     assert sorted(a.collect()) == sorted(again.collect())
+
+
+def test_detection_uses_stored_slot_caps(spark, tiny, tmp_path):
+    fitted = jobs.undervalued_detection(spark, tiny)
+    # Far higher caps than any run would fit: they must change predictions.
+    Context(spark, tiny).slot_caps.withColumn("cap", F.lit(1000.0)).write.parquet(f"{tmp_path}/caps")
+    stored = jobs.undervalued_detection(spark, tiny, slot_caps=f"{tmp_path}/caps")
+    prices = [{r.id: r.fair_price for r in df.collect()} for df in (fitted, stored)]
+    assert prices[0].keys() == prices[1].keys() and prices[0] != prices[1]
