@@ -24,6 +24,7 @@ from fairprice.operators import scoring as S
 from fairprice.operators.comparables import comparable_offers
 from fairprice.operators import features as FE
 from fairprice.operators import fx, history as H, listings as L
+from fairprice.operators import neighbours as N
 from fairprice.operators import training as TR
 from fairprice.operators import trees as T
 from fairprice.operators.tree_values import explain
@@ -766,6 +767,30 @@ def category_price_explain(spark: SparkSession, root: str, seed: int = S.DEFAULT
     return explain(rows, FE.BASE_FEATURES, B.models(spark, saved))
 
 
+# --------------------------------------------------------------------------
+# Prices of the most similar listings
+# --------------------------------------------------------------------------
+
+def knn_price_approx(spark: SparkSession, root: str, seed: int = S.DEFAULT_SEED,
+                     how: N.Search = N.Search()) -> DataFrame:
+    """Log price of each craftable test listing as the mean over its nearest
+    training listings, by scaled features; near cells of the index are searched."""
+    df, kept = _kept(Context(spark, root))
+    craft = S.assign_folds(df.where((F.col("price") > 0) & ~F.lower("rarity").eqNullSafe(F.lit("unique"))), seed)
+    scale = {r["feature"]: r for r in DS.zscore_fit(craft.where("split = 'train'"), kept).collect()}
+    scaled = [(F.coalesce(F.col(f).cast("double"), F.lit(0.0)) - F.lit(scale[f]["mean"])) / F.lit(scale[f]["std"]) for f in kept]
+    rows = materialize(craft.select("id", "split", F.col("log_price").alias("label"),
+                                    F.array(*scaled).cast("array<double>").alias("vector")), spark, "neighbours")
+    return N.neighbour_prices(rows.where("split = 'train'"), rows.where("split = 'test'"), how)
+
+
+def knn_price(spark: SparkSession, root: str, seed: int = S.DEFAULT_SEED, neighbours: int = 5,
+              weights: str = "uniform", metric: str = "l2") -> DataFrame:
+    """As :func:`knn_price_approx`, but every cell that may hold a nearer
+    listing is searched too, so the neighbours are exact."""
+    return knn_price_approx(spark, root, seed, N.Search(neighbours, metric, weights, exact=True))
+
+
 # --------------------------------------------------------------------------
 # Tree ensembles, leaderboard and ensemble
 # --------------------------------------------------------------------------
