@@ -22,9 +22,12 @@ from fairprice.operators import design as DS
 from fairprice.operators import diagnostics as D
 from fairprice.operators import scoring as S
 from fairprice.operators.comparables import comparable_offers
+from fairprice.operators.stat_combos import combo_prices
+from fairprice.operators.trade_loops import best_trades, trade_loops
 from fairprice.operators import features as FE
 from fairprice.operators import fx, history as H, listings as L
 from fairprice.operators import neighbours as N
+from fairprice.operators import price_ranges as PR
 from fairprice.operators import training as TR
 from fairprice.operators import trees as T
 from fairprice.operators.tree_values import explain
@@ -735,6 +738,34 @@ def unique_comparables(spark: SparkSession, root: str) -> DataFrame:
     return rows.join(found, "id", "left").select("id", "item_name", "price", "comparable_id", "comparable_price")
 
 
+def currency_trade_loops(spark: SparkSession, root: str) -> DataFrame:
+    """Loops of two or three trades, open on one day, that return more than they cost."""
+    return trade_loops(materialize(best_trades(Context(spark, root).quotes), spark, "trade_loops"))
+
+
+def fair_price_range(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing's price range by its model's errors at that price level.
+
+    Band edges and error ranges are saved in the run's folder, for scoring new
+    listings with ``price_ranges.with_band`` and ``price_ranges.price_ranges``."""
+    out = run_dir(spark, "fair_price_range")
+    residuals = Context(spark, root).residuals
+    edges = spark.read.parquet(write_table(PR.fit_edges(residuals), f"{out}/edges"))
+    banded = PR.with_band(residuals, edges)
+    errors = spark.read.parquet(write_table(PR.fit_errors(banded), f"{out}/errors"))
+    return PR.price_ranges(banded, errors)
+
+
+def stat_combo_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Asking prices by category and every set of up to three known stats."""
+    ctx = Context(spark, root)
+    price = F.col("amount_in_base")
+    rows = ctx.listing_features.where((price > 0) & (price < float("inf")) & F.col("category").isNotNull()
+                                      & ~F.lower("rarity").eqNullSafe(F.lit("unique")))
+    stats = F.array_compact(F.array(*[F.when(F.col(f"has_{f}"), F.lit(f)) for f in sorted(ctx.stat_feats)]).cast("array<string>"))
+    return combo_prices(rows.select("category", price.alias("price"), stats.alias("stats")))
+
+
 # --------------------------------------------------------------------------
 # Boosted trees per item category
 # --------------------------------------------------------------------------
