@@ -5,8 +5,8 @@ Everything that looks at the whole feature table is a grouped aggregate:
 * per-feature statistics (variance, counts, ranges) are one wide ``agg``
   that Spark computes with partial aggregation, so each task ships one row
   per group to the shuffle;
-* correlation and variance inflation come from one co-moment pass that
-  sums every feature and every product of two features.  The resulting
+* correlation and variance inflation come from co-moments: each task sums the
+  products of its centred rows, and Spark adds the sums.  The resulting
   ``p x p`` matrix is model-sized (``p`` is the number of features, about
   sixty), so it is the only thing that reaches the driver, and the
   iterative steps (VIF elimination, one regression per feature) reuse it
@@ -16,9 +16,13 @@ Everything that looks at the whole feature table is a grouped aggregate:
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -242,30 +246,31 @@ class Moments:
         return Moments(list(names), self.n, self.mean[idx], self.cov[np.ix_(idx, idx)])
 
 
-def moments(df: DataFrame, features: list[str], finite_only: bool = True) -> Moments:
-    """One aggregation pass: sums of every feature and of every product of
-    two features (upper triangle), centred on the driver.  Non-finite values
-    count as 0.  Feature magnitudes are bounded (levels, counts, damage), so
-    raw double sums keep ample precision even over billions of rows."""
-    cols = {f: (F.when(_finite(F.col(f)), F.col(f).cast("double")).otherwise(F.lit(0.0))
-                if finite_only else F.col(f).cast("double")) for f in features}
+def moments(df: DataFrame, features: list[str]) -> Moments:
+    """Count, means and covariance of ``features``; non-finite values count as 0.
+
+    A first pass takes the means.  In the second, each task sums the products of
+    its centred rows, and Spark adds the sums.  So a large constant column has a
+    variance of 0, and large values with a small spread keep their precision."""
     p = len(features)
-    aggs = [F.count("*").alias("n")]
-    aggs += [F.sum(cols[f]).alias(f"s{i}") for i, f in enumerate(features)]
-    aggs += [F.sum(cols[features[i]] * cols[features[j]]).alias(f"p{i}_{j}")
-             for i in range(p) for j in range(i, p)]
-    row = df.agg(*aggs).first()
-    n = int(row["n"])
-    if n == 0:
-        return Moments(features, 0, np.zeros(p), np.full((p, p), np.nan))
-    s = np.array([row[f"s{i}"] or 0.0 for i in range(p)])
-    m = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            m[i, j] = m[j, i] = row[f"p{i}_{j}"] or 0.0
-    mean = s / n
-    cov = m / n - np.outer(mean, mean)
-    return Moments(features, n, mean, cov)
+    values = df.select(*[F.when(_finite(F.col(f)), F.col(f).cast("double")).otherwise(F.lit(0.0)).alias(f"x{i}")
+                         for i, f in enumerate(features)])
+    n, *means = values.agg(F.count("*"), *[F.avg(c) for c in values.columns]).first()
+    if n == 0 or p == 0:
+        return Moments(features, n, np.zeros(p), np.full((p, p), np.nan))
+    mean = np.array(means)
+
+    def sum_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((p + 1, p))
+        for batch in batches:
+            centred = batch.to_numpy() - mean
+            total += np.vstack([centred.T @ centred, centred.sum(axis=0)])
+        yield pd.DataFrame({"sums": [total.ravel()]})
+
+    sums = values.mapInPandas(sum_up, "sums array<double>").agg(Summarizer.sum(array_to_vector("sums"))).first()[0]
+    sums = sums.toArray().reshape(p + 1, p) / n
+    # The means carry rounding errors, which the sums of centred values show.
+    return Moments(features, n, mean, sums[:p] - np.outer(sums[p], sums[p]))
 
 
 def correlated_pairs(mom: Moments, threshold: float = 0.8, inclusive: bool = False) -> list[tuple]:

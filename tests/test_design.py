@@ -99,3 +99,17 @@ def test_baseline_is_a_column_that_varies(spark):
     assert {(r.segment, r.feature): r.action for r in report.collect()} == {
         ("a", "r_x"): "dropped_constant", ("a", "r_y"): "dropped_baseline", ("a", "r_z"): "scaled",
         ("b", "r_x"): "dropped_baseline", ("b", "r_y"): "scaled", ("b", "r_z"): "dropped_constant"}
+
+
+def test_moments_of_large_values_with_a_small_spread(spark):
+    rng = np.random.default_rng(6)
+    a = rng.normal(size=3000)
+    b = a + rng.normal(size=3000)
+    odd = [None, math.nan, math.inf, 1.0] * 750  # the first three count as 0
+    rows = [(1e9 + 0.1, 1e8 + x, 1e8 + y, z) for x, y, z in zip(a.tolist(), b.tolist(), odd)]
+    names = ["constant", "a", "b", "odd"]
+    mom = DS.moments(spark.createDataFrame(rows, ", ".join(f"{n} double" for n in names)), names)
+    assert mom.n == 3000 and mom.cov[0, 0] <= DS.VAR_EPS and DS.vif(mom)["constant"] == math.inf
+    assert mom.corr()[1, 2] == pytest.approx(np.corrcoef(a, b)[0, 1], abs=1e-6)
+    assert mom.mean[3] == pytest.approx(0.25) and mom.cov[3, 3] == pytest.approx(0.1875)
+    assert DS.moments(spark.createDataFrame([], "a double"), ["a"]).n == 0
