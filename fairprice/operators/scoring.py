@@ -120,14 +120,15 @@ def predict(features: DataFrame, models: DataFrame, feature_cols: list[str],
             .drop("_r", "_l", "_s", "_rate", "intercept", "model_currency"))
 
 
-def detect(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Undervaluation flags from ``current_price`` and ``fair_price``."""
+def detect(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Undervaluation flags from ``current_price`` and ``fair_price``, beside
+    the id and the columns to ``keep``."""
     cur, fair = F.col("current_price"), F.col("fair_price")
     usable = cur.isNotNull() & fair.isNotNull() & ~F.isnan(fair) & (fair > 0)
     profit = F.when(usable, fair - cur)
     discount = F.when(usable, (fair - cur) / fair)
     return scored.select(
-        "id",
+        "id", *keep,
         F.when(cur.isNull(), F.lit("N/A")).otherwise(F.col("model_key")).alias("model_key"),
         F.when(cur.isNotNull(), fair).alias("fair_price"),
         cur.alias("current_price"),

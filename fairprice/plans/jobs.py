@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 
 import numpy as np
 
@@ -680,6 +681,16 @@ def listing_stream_ingest(spark: SparkSession, root: str, source: str | None = N
     return spark.read.parquet(f"{out}/listings").select(*ST.STREAM_COLUMNS)
 
 
+def _stream_inputs(ctx: Context, out: str, threshold: float) -> tuple[ST.ListingStream, ST.DetectionStream]:
+    """Rates, models and slot caps, written once for all micro-batches."""
+    caps, models, rates = (
+        ctx.spark.read.parquet(write_table(table, f"{out}/{name}", mode="overwrite"))
+        for name, table in (("_slot_caps", ctx.slot_caps), ("_models", ctx.models), ("_rates", ctx.base_rates)))
+    detector = ST.DetectionStream(ctx.stat_feats, ctx.tables.unique_bases, caps, models,
+                                  ctx.model_keys, rates, threshold=threshold)
+    return ST.ListingStream(ctx.cmap, ctx.tables.currency_aliases, rates), detector
+
+
 def stream_detection(spark: SparkSession, root: str, source: str | None = None,
                      out: str | None = None, files_per_trigger: int | None = None,
                      threshold: float = S.DEFAULT_THRESHOLD) -> DataFrame:
@@ -689,18 +700,30 @@ def stream_detection(spark: SparkSession, root: str, source: str | None = None,
     ctx = Context(spark, root)
     out = out or run_dir(spark, "detection_stream")
     source = source or ST.table_glob(ctx.tables.root, "listing_docs")
-    caps, models, rates = (
-        spark.read.parquet(write_table(table, f"{out}/{name}", mode="overwrite"))
-        for name, table in (("_slot_caps", ctx.slot_caps), ("_models", ctx.models), ("_rates", ctx.base_rates)))
-    detector = ST.DetectionStream(ctx.stat_feats, ctx.tables.unique_bases, caps, models,
-                                  ctx.model_keys, rates, threshold=threshold)
-    stream = ST.ListingStream(ctx.cmap, ctx.tables.currency_aliases, rates)
+    stream, detector = _stream_inputs(ctx, out, threshold)
     handler = ST.ingest_batches(stream, out, on_accepted=ST.detection_outputs(detector, out))
     ST.run_stream(spark, source, ctx.tables.listing_docs.schema, out, f"{out}/_checkpoint",
                   handler, files_per_trigger)
     return spark.read.parquet(f"{out}/audit").drop("batch_id")
 
 
+def price_cut_alerts(spark: SparkSession, root: str, source: str | None = None,
+                     out: str | None = None, files_per_trigger: int | None = None,
+                     threshold: float = S.DEFAULT_THRESHOLD) -> DataFrame:
+    """Alerts for listings that got cheaper and are undervalued at their new price.
+
+    Fetches are scored as they land and kept under ``out``, where a later call
+    resumes.  Each call then writes all alerts so far to a new folder there: a
+    fetch that lands late can change the alert of the one after it."""
+    ctx = Context(spark, root)
+    out = out or run_dir(spark, "price_cuts")
+    source = source or ST.table_glob(ctx.tables.root, "listing_docs")
+    handler = ST.fetch_batches(*_stream_inputs(ctx, out, threshold), out)
+    ST.run_stream(spark, source, ctx.tables.listing_docs.schema, out, f"{out}/_checkpoint", handler, files_per_trigger)
+    alerts = ST.price_cuts(spark.read.parquet(f"{out}/fetches"))
+    return spark.read.parquet(write_table(alerts, f"{out}/alerts/{uuid.uuid4().hex}"))
+
+
 # --------------------------------------------------------------------------
 # Prices over time
 # --------------------------------------------------------------------------

@@ -141,14 +141,14 @@ class DetectionStream:
         self.models, self.model_keys, self.base_rates = models, model_keys, base_rates
         self.threshold = threshold
 
-    def detect(self, accepted: DataFrame) -> DataFrame:
+    def detect(self, accepted: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         raw = FE.raw_features(accepted, self.stat_feats)
         rows = FE.feature_rows(raw, self.unique_bases, caps=self.caps,
-                               keep=["realm", "league", "name", "type_line", "amount_in_base"])
+                               keep=["realm", "league", "name", "type_line", "amount_in_base", *keep])
         routed = rows.withColumn("model_key", S.route(F.col("name"), F.col("type_line"),
                                                       F.col("rarity"), self.model_keys))
         scored = S.predict(routed, self.models, FE.BASE_FEATURES, self.base_rates)
-        return S.detect(scored.withColumnRenamed("amount_in_base", "current_price"), self.threshold)
+        return S.detect(scored.withColumnRenamed("amount_in_base", "current_price"), self.threshold, keep)
 
 
 def detection_outputs(detector: DetectionStream, out: str):
@@ -159,3 +159,38 @@ def detection_outputs(detector: DetectionStream, out: str):
         _write(audit.where(F.col("undervalued")), f"{out}/undervalued", batch_id)
         audit.unpersist()
     return run
+
+
+# --------------------------------------------------------------------------
+# Price cuts
+# --------------------------------------------------------------------------
+
+FETCH_COLUMNS = ["price", "fair_price", "discount_pct", "undervalued"]
+
+
+def fetch_batches(stream: ListingStream, detector: DetectionStream, out: str):
+    """The ``foreachBatch`` function that scores every fetch, refetches
+    included, and stores those with a price above zero."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        price = F.col("amount_in_base")
+        priced = L.accepted(stream.ingest(batch)).where((price > 0) & (price < float("inf")))
+        scored = detector.detect(priced, keep=("fetched_at",)).withColumnRenamed("current_price", "price")
+        _write(scored.select("id", "fetched_at", *FETCH_COLUMNS), f"{out}/fetches", batch_id)
+    return run
+
+
+def price_cuts(fetches: DataFrame) -> DataFrame:
+    """Fetches that are undervalued at a lower price than the id's fetch before.
+
+    Only the times of fetches count, not the order in which they landed.  Of
+    fetches of one id at one time the cheapest counts, then the one with the
+    highest fair price, so rows that landed twice change nothing."""
+    fair = F.col("fair_price")
+    best = (fetches.groupBy("id", "fetched_at")
+            .agg(F.min(F.struct("price", fair.isNull().alias("unknown"), (-fair).alias("less"), *FETCH_COLUMNS[1:])).alias("f"))
+            .select("id", "fetched_at", *[F.col(f"f.{c}").alias(c) for c in FETCH_COLUMNS]))
+    before = lambda column: F.lag(column).over(Window.partitionBy("id").orderBy("fetched_at"))
+    return (best.withColumn("old_price", before("price")).withColumn("newly", ~before("undervalued"))
+            .where(F.col("undervalued") & (F.col("price") < F.col("old_price")))
+            .select("id", "fetched_at", "old_price", "price", (100 * (1 - F.col("price") / F.col("old_price"))).alias("cut_pct"),
+                    "fair_price", "discount_pct", "newly"))
