@@ -42,6 +42,7 @@ FULL_FIT = N_FOLDS          # fit id of the fit on all training rows
 HOLDOUT_BASE = 10           # key 10 + g: unweighted Gram of training fold g
 TEST_KEY = 20               # key of the unweighted Gram of test rows
 MAX_PASSES = 200
+MEMORY = 6            # earlier steps from which the next start is extrapolated
 TOL = 1e-5            # change of predictions, in log price
 LOT_BYTES = 64 << 20  # coefficients sent to the tasks at once
 RIDGE_ALPHAS = list(np.logspace(-6, 1, 18))
@@ -233,9 +234,10 @@ class Fits:
     """Huber fits of several penalties on the same training rows.
 
     ``beta`` has a column for each penalty.  ``step`` replaces the loss by a
-    parabola with the curvature of ``A'A`` that touches it at ``beta`` and
-    lies above it, so the objective never rises and only ``A' clip(r)`` is
-    needed from the rows."""
+    parabola with the curvature of ``A'A`` that touches it at ``at`` and
+    lies above it, so only ``A' clip(r)`` is needed from the rows.  Such steps
+    shrink slowly, so the next one starts from a point extrapolated from the last
+    few (Anderson acceleration); ``beta`` is always the result of a plain step."""
 
     def __init__(self, segment: str, fit: int, family: str, active: list[int],
                  penalties: list[Penalty], gram: Gram | None):
@@ -256,6 +258,12 @@ class Fits:
         if family == "huber":
             sse = np.array([gram.sse(b) for b in self.beta.T])
             self.scale = np.maximum(np.sqrt(np.maximum(sse, 0.0) / gram.n), SCALE_FLOOR)
+        # Coefficients and, in the last row, scales from which the next step starts.
+        self.at = np.vstack([self.beta, self.scale])
+        values, vectors = np.linalg.eigh(gram.g / gram.n)
+        self._root = np.sqrt(np.maximum(values, 0.0))[:, None] * vectors.T
+        self._past: list[tuple[np.ndarray, np.ndarray]] = []
+        self._change = np.full(len(penalties), np.inf)
 
     def _solve(self, targets: np.ndarray, max_iter: int) -> np.ndarray:
         """Penalised least squares of the open fits, with ``targets`` for ``A'y``."""
@@ -275,16 +283,40 @@ class Fits:
     def step(self, sums: np.ndarray, tol: float) -> None:
         sums = sums.reshape(-1, len(self.open))
         pull, clipped = sums[:self.gram.k], sums[self.gram.k:]
-        old, steady = self.beta[:, self.open], True
+        self.scale[self.open] = self.at[-1]
+        old, steady = self.at[:-1], True
         if self.family == "huber":
             scale = solve_scale(clipped, self.scale[self.open], self.gram.n)
             steady = np.abs(scale - self.scale[self.open]) <= 10 * tol * scale
             self.scale[self.open] = scale
+        self.beta[:, self.open] = old
         new = self._solve(self.gram.g @ old + pull, 100)
         self.beta[:, self.open] = new
         # Mean change of the predictions, which no scaling of features alters.
         change = np.sqrt(np.maximum(((new - old) * (self.gram.g @ (new - old))).sum(axis=0), 0.0) / self.gram.n)
-        self.open = self.open[~((change <= tol) & steady)]
+        going = ~((change <= tol) & steady)
+        self._extrapolate(np.vstack([new, self.scale[self.open]]), change)
+        self.open, self.at, self._change = self.open[going], self.at[:, going], change[going]
+        self._past = [(found[:, going], move[:, going]) for found, move in self._past]
+
+    def _extrapolate(self, found: np.ndarray, change: np.ndarray) -> None:
+        """Set ``at`` to the mix of the last results whose moves cancel out best,
+        measured by predictions.  A fit whose moves grew forgets its past."""
+        move = found - self.at
+        move = np.vstack([self._root @ move[:-1], move[-1:]])
+        lost = change > 2 * self._change
+        self._past = [(np.where(lost, found, f), np.where(lost, move, m)) for f, m in self._past][-MEMORY:]
+        self._past.append((found, move))
+        steps, moves = (np.diff(np.stack(part), axis=0) for part in zip(*self._past))
+        self.at = found
+        if len(moves):
+            products = np.einsum("ikc,jkc->cij", moves, moves)
+            ridge = 1e-10 * np.trace(products, axis1=1, axis2=2) + 1e-300
+            aims = np.einsum("ikc,kc->ci", moves, move)
+            shares = np.linalg.solve(products + ridge[:, None, None] * np.eye(len(moves)), aims[..., None])[..., 0]
+            mixed = found - np.einsum("ci,ikc->kc", shares, steps)
+            sound = np.isfinite(mixed).all(axis=0) & (np.abs(mixed[-1] - found[-1]) <= 0.5 * found[-1])
+            self.at = np.where(sound, mixed, found)
 
 
 @dataclass
@@ -323,8 +355,8 @@ def fit_huber(design: DataFrame, fits: list[Fits], epsilon: float = EPSILON,
         for lot in _lots(going):
             state: dict = {}
             for f in lot:
-                reach = epsilon * (f.scale[f.open] if f.family == "huber" else np.ones(len(f.open)))
-                state.setdefault(f.segment, []).append((f.fit, f.beta[:, f.open], reach))
+                reach = epsilon * (f.at[-1] if f.family == "huber" else np.ones(len(f.open)))
+                state.setdefault(f.segment, []).append((f.fit, f.at[:-1], reach))
             rows = design.where((F.col("split") == "train") & F.col("segment").isin(list(state)))
             sums = _summed(rows, _pulls(state))
             for f in lot:

@@ -1,6 +1,7 @@
 import tempfile
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,3 +117,21 @@ def test_scaled_fit_meets_its_equations(spark):
         r = np.clip(y - a @ b, -1.35 * scale, 1.35 * scale)
         assert scale ** 2 == pytest.approx((r ** 2).mean(), rel=1e-3)
         assert a.T @ r == pytest.approx(alpha * scale * np.array([0, *b[1:]]), abs=0.02)
+
+
+def test_fits_with_heavy_tails_need_few_passes():
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(4000, 10))
+    x[:, 1] = x[:, 0] + 0.1 * x[:, 1]
+    a, y = np.hstack([np.ones((4000, 1)), x]), x.sum(axis=1) + rng.standard_t(1.5, size=4000)
+    gram = TR.Gram(11, a.T @ a, a.T @ y, float(y @ y), 4000.0)
+    fits = TR.Fits("seg", TR.FULL_FIT, "fixed", list(range(1, 11)), [TR.Penalty(1e-6, 0.5, True)], gram)
+    rows = pd.DataFrame({"x": [*x], "y": y, "fold": 0})
+    passes = 0
+    while len(fits.open) and passes < 15:
+        (_, sums), = TR._pulls({"seg": [(TR.FULL_FIT, fits.at[:-1], np.full(1, 1.35))]})("seg", rows)
+        fits.step(sums, 1e-8)
+        passes += 1
+    assert not len(fits.open)
+    pull = a.T @ np.clip(y - a @ fits.beta[:, 0], -1.35, 1.35) / 4000
+    assert pull == pytest.approx(np.zeros(11), abs=1e-5)
