@@ -70,3 +70,8 @@ def test_detection_uses_stored_slot_caps(spark, tiny, tmp_path):
     stored = jobs.undervalued_detection(spark, tiny, slot_caps=f"{tmp_path}/caps")
     prices = [{r.id: r.fair_price for r in df.collect()} for df in (fitted, stored)]
     assert prices[0].keys() == prices[1].keys() and prices[0] != prices[1]
+
+
+def test_listings_are_parsed_once_for_caps_and_features(spark, tiny):
+    files = Context(spark, tiny).base_table.inputFiles()
+    assert files and not any("listing_docs" in f for f in files)
