@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from fairprice.sources.tables import small
 
-from fairprice.operators.quantiles import exact_quantiles
+from fairprice.operators.quantiles import column_quantiles, exact_quantiles
 
 # Variance at or below this counts as constant.
 VAR_EPS = 1e-12
@@ -54,6 +54,15 @@ def _long(stats: DataFrame, features: list[str], fields: list[str],
     return stats.select(*keys, F.explode(F.array(*entries)).alias("e")).select(*keys, "e.*")
 
 
+def feature_cells(df: DataFrame, columns: list[str], keys: list[str] | None = None) -> DataFrame:
+    """``(keys..., i, v)``: each value with its column's position.
+
+    A narrow aggregate over these is compiled by the JVM; hundreds of aggregates
+    side by side are too much code for it and run several times slower."""
+    each = [F.struct(F.lit(i).alias("i"), F.col(c).cast("double").alias("v")) for i, c in enumerate(columns)]
+    return df.select(*(keys or []), F.explode(F.array(*each)).alias("e")).select(*(keys or []), "e.*")
+
+
 # --------------------------------------------------------------------------
 # Per-feature statistics
 # --------------------------------------------------------------------------
@@ -107,24 +116,16 @@ def profile(df: DataFrame, columns: list[str]) -> DataFrame:
     """Missing, infinite and near-constant profile of each column: null or
     NaN count, infinite count, population and sample std, mean, min, max
     and median of the finite values."""
-    aggs = []
-    for f in columns:
-        c = F.col(f)
-        fin = F.when(_finite(c), c)
-        aggs += [F.count_if(c.isNull() | F.isnan(c)).alias(f"nulls__{f}"),
-                 F.count_if(F.abs(c) == float("inf")).alias(f"infinite__{f}"),
-                 F.stddev_pop(fin).alias(f"std_pop__{f}"),
-                 F.avg(fin).alias(f"mean__{f}"), F.stddev_samp(fin).alias(f"std_samp__{f}"),
-                 F.min(fin).alias(f"min__{f}"), F.max(fin).alias(f"max__{f}")]
-    fields = ["nulls", "infinite", "std_pop", "mean", "std_samp", "min", "max"]
-    out = _long(df.agg(*aggs), columns, fields)
-    # Medians of every column from one long (feature, value) table, so no
-    # column is buffered whole in one task.
-    cells = df.select(F.explode(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.when(_finite(F.col(f)), F.col(f).cast("double")).alias("v"))
-        for f in columns])).alias("e")).select("e.*")
-    med = exact_quantiles(cells, ["feature"], "v", [0.5]).select("feature", F.col("q")[0].alias("median"))
-    out = out.join(med, "feature", "left")
+    v = F.col("v")
+    fin = F.when(_finite(v), v)
+    stats = feature_cells(df, columns).groupBy("i").agg(
+        F.count_if(v.isNull() | F.isnan(v)).alias("nulls"), F.count_if(F.abs(v) == float("inf")).alias("infinite"),
+        F.stddev_pop(fin).alias("std_pop"), F.avg(fin).alias("mean"), F.stddev_samp(fin).alias("std_samp"),
+        F.min(fin).alias("min"), F.max(fin).alias("max"))
+    medians = column_quantiles(df.select(*[F.when(_finite(F.col(f)), F.col(f)).alias(f) for f in columns]), columns, 0.5)
+    names = df.sparkSession.createDataFrame([(i, f, medians[f]) for i, f in enumerate(columns)],
+                                            "i int, feature string, median double")
+    out = F.broadcast(names).join(stats, "i", "left").fillna(0, ["nulls", "infinite"])
     return out.select("feature", "nulls", "infinite", "std_pop",
                       (F.col("std_pop") == 0).alias("zero_std"),
                       (F.col("std_pop") < 0.01).alias("low_std"),

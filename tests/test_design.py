@@ -113,3 +113,20 @@ def test_moments_of_large_values_with_a_small_spread(spark):
     assert mom.corr()[1, 2] == pytest.approx(np.corrcoef(a, b)[0, 1], abs=1e-6)
     assert mom.mean[3] == pytest.approx(0.25) and mom.cov[3, 3] == pytest.approx(0.1875)
     assert DS.moments(spark.createDataFrame([], "a double"), ["a"]).n == 0
+
+
+def _nodes(plan: str, name: str) -> int:
+    return sum(line.strip(" :+-*()0123456789").startswith(name) for line in plan.splitlines())
+
+
+def test_profile_gathers_no_column(spark):
+    df = spark.range(30_000).selectExpr("cast(id % 1000 as double) a", "if(id % 3 = 0, double('NaN'), id) b",
+                                        "if(id = 5, double('Infinity'), 0d) c")
+    out = DS.profile(df, ["a", "b", "c"])
+    got = {r["feature"]: r for r in out.collect()}
+    assert (got["a"]["median"], got["a"]["nulls"], got["a"]["max"]) == (499.5, 0, 999.0)
+    assert (got["b"]["median"], got["b"]["nulls"]) == (15_000.0, 10_000)
+    assert (got["c"]["infinite"], got["c"]["zero_std"], got["c"]["median"]) == (1, True, 0.0)
+    # The table is read once for the statistics; medians need no further joins with it.
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert _nodes(plan, "Range") == 1

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fairprice.operators.quantiles import exact_quantiles, histogram_quantiles
+from fairprice.operators.quantiles import column_quantiles, exact_quantiles, histogram_quantiles
 
 PROBS = [0.0, 0.05, 0.5, 0.95, 1.0]
 
@@ -67,3 +67,23 @@ def test_diagnostic_quantiles_match_percentile(spark):
     edges = D.band_edges(res, "pdps", 4)
     ref_edges = res.agg(F.percentile("pdps", F.array(*[F.lit(i / 4) for i in range(5)])).alias("q")).first()["q"]
     assert edges == pytest.approx(ref_edges)
+
+
+def test_column_quantiles_match_percentile(spark):
+    # Small sketches, so that brackets of a few thousand rows are wide; the columns
+    # are dense, tied at the median, mostly zero, constant, short, and empty.
+    df = spark.range(5001).select(
+        F.pmod(F.xxhash64("id"), F.lit(100_003)).cast("double").alias("dense"),
+        F.pmod(F.xxhash64("id"), F.lit(7)).cast("double").alias("tied"),
+        F.when(F.col("id") % 5 == 0, F.col("id")).otherwise(0).cast("double").alias("sparse"),
+        F.lit(3.5).alias("constant"),
+        F.when(F.col("id") < 10, F.col("id")).cast("double").alias("short"),
+        F.lit(None).cast("double").alias("empty"))
+    for prob in (0.0, 0.3, 0.5, 0.9, 1.0):
+        want = df.agg(*[F.percentile(c, prob).alias(c) for c in df.columns]).first().asDict()
+        got = column_quantiles(df, df.columns, prob, accuracy=100)
+        assert got.pop("empty") is None and want.pop("empty") is None
+        assert got == pytest.approx(want, rel=1e-12), prob
+    even = df.where("id < 5000")
+    want = even.agg(F.percentile("dense", 0.5)).first()[0]
+    assert column_quantiles(even, ["dense"], 0.5, accuracy=100)["dense"] == pytest.approx(want, rel=1e-12)
