@@ -126,6 +126,9 @@ def profile(df: DataFrame, columns: list[str]) -> DataFrame:
     names = df.sparkSession.createDataFrame([(i, f, medians[f]) for i, f in enumerate(columns)],
                                             "i int, feature string, median double")
     out = F.broadcast(names).join(stats, "i", "left").fillna(0, ["nulls", "infinite"])
+    # Added up from parts, the deviation of a constant may miss 0 by a rounding error.
+    for std in ("std_pop", "std_samp"):
+        out = out.withColumn(std, F.when(F.col("min") == F.col("max"), F.col(std) * 0).otherwise(F.col(std)))
     return out.select("feature", "nulls", "infinite", "std_pop",
                       (F.col("std_pop") == 0).alias("zero_std"),
                       (F.col("std_pop") < 0.01).alias("low_std"),
@@ -465,27 +468,31 @@ def design_matrix(rows: DataFrame, features: list[str], families: dict[str, list
     ``scaled``), ``mean`` and ``std``; the scaled table carries every input
     column with dropped features set to null.  Both come from grouped
     aggregates, so a hot segment is combined map-side."""
-    aggs = []
-    for f in features:
-        aggs += [F.var_pop(f).alias(f"var__{f}"), F.avg(f).alias(f"mean__{f}"),
-                 F.stddev_pop(f).alias(f"std__{f}")]
-    stats = _long(rows.groupBy(segment).agg(*aggs), features, ["var", "mean", "std"], [segment])
+    names = F.array(*[F.lit(f) for f in features])
+    stats = (feature_cells(rows, features, [segment]).groupBy(segment, "i")
+             .agg(F.avg("v").alias("mean"), F.stddev_pop("v").alias("std"),
+                  (F.min("v") < F.max("v")).alias("varies"))
+             .select(segment, F.get(names, F.col("i")).alias("feature"), "varies", "mean", "std"))
     base = (onehot_baselines(rows, families, preferences, [segment], varying=True)
             .where(F.col("dropped").isNotNull())
             .select(segment, F.col("dropped").alias("feature"), F.lit(True).alias("_baseline")))
-    constant = F.col("var").isNull() | (F.col("var") <= 0)
+    # Not the variance: added up from parts, that of a constant may miss 0 by a rounding error.
+    constant = ~F.coalesce(F.col("varies"), F.lit(False))
     std = F.when(F.col("std").isNull() | (F.col("std") < STD_EPS), F.lit(1.0)).otherwise(F.col("std"))
     action = (F.when(constant, F.lit("dropped_constant"))
               .when(F.col("_baseline"), F.lit("dropped_baseline"))
               .otherwise(F.lit("scaled")))
     report = (stats.join(base, [segment, "feature"], "left")
               .select(segment, "feature", action.alias("action"), "mean", std.alias("std")))
-    per = report.groupBy(segment).agg(F.map_from_entries(F.collect_list(
-        F.struct("feature", F.struct("action", "mean", "std")))).alias("_m"))
-    j = rows.join(F.broadcast(per), segment)
-    cols = []
-    for f in features:
-        e = F.col("_m")[f]
-        cols.append(F.when(e["action"] == "scaled", (F.col(f) - e["mean"]) / e["std"]).alias(f))
+    # Means and deviations by position, so that a row looks up none by name.
+    # Those of dropped features are null, and so are their scaled values.
+    per = (report.where("action = 'scaled'").groupBy(segment)
+           .agg(F.map_from_entries(F.collect_list(F.struct("feature", F.struct("mean", "std")))).alias("_m")))
+    scales = (report.select(segment).distinct().join(per, segment, "left")
+              .select(segment, F.array(*[F.col("_m")[f] for f in features]).alias("_scales")))
+    values = F.array(*[F.col(f).cast("double") for f in features])
+    j = rows.join(F.broadcast(scales), segment).withColumn(
+        "_z", F.zip_with(values, "_scales", lambda x, s: (x - s["mean"]) / s["std"]))
+    cols = [F.col("_z")[i].alias(f) for i, f in enumerate(features)]
     others = [c for c in rows.columns if c not in features]
     return report, j.select(*others, *cols)

@@ -130,3 +130,21 @@ def test_profile_gathers_no_column(spark):
     # The table is read once for the statistics; medians need no further joins with it.
     plan = out._jdf.queryExecution().optimizedPlan().toString()
     assert _nodes(plan, "Range") == 1
+
+
+def test_design_matrix_scales_by_position(spark):
+    df = spark.createDataFrame([("s", 1.0, 5.0), ("s", 3.0, 5.0), ("t", 2.0, 1.0), ("t", 2.0, 3.0)],
+                               "segment string, x double, y double")
+    _, scaled = DS.design_matrix(df, ["x", "y"], {"kind_": ["x"]}, {})
+    assert sorted(map(tuple, scaled.collect()), key=str) == [
+        ("s", -1.0, None), ("s", 1.0, None), ("t", None, -1.0), ("t", None, 1.0)]
+    # Scalers are read by position: a look-up by name in every cell grows with the square of the features.
+    plan = scaled._jdf.queryExecution().optimizedPlan().toString()
+    assert "_m#" not in plan.splitlines()[0]
+
+
+def test_constants_spread_over_many_tasks_stay_constant(spark):
+    df = spark.range(0, 1470, 1, 30).selectExpr("'s' segment", "1d x", "cast(id as double) y")
+    report, _ = DS.design_matrix(df, ["x", "y"], {"kind_": ["y"]}, {})
+    assert {r["feature"]: r["action"] for r in report.collect()} == {"x": "dropped_constant", "y": "scaled"}
+    assert DS.profile(df, ["x"]).first()["zero_std"]
