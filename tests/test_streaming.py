@@ -83,3 +83,12 @@ def test_detection_does_not_depend_on_batching(spark, tiny):
     b = sorted(tuple(r) for r in many.select(*cols).collect())
     assert len(b) == len({r[0] for r in b})
     assert a == b
+
+
+def test_streams_fit_slot_caps_without_a_feature_table(spark, tiny):
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ctx = Context(spark, tiny)
+    jobs._stream_inputs(ctx, scratch, 0.25)
+    assert "listing_features" not in vars(ctx)
+    caps = lambda table: sorted((str(r.category), r.cap) for r in table.collect())
+    assert caps(spark.read.parquet(f"{scratch}/_slot_caps")) == caps(ctx.slot_caps) != []
